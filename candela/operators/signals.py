@@ -75,15 +75,16 @@ def fallback_trend() -> Column:
     return F.array_repeat(F.lit(FALLBACK_TREND), TREND_POINTS)
 
 
-def signal_fields(scored: DataFrame, trends: DataFrame) -> DataFrame:
+def signal_fields(scored: DataFrame, trends: DataFrame, fallback_all: bool = False) -> DataFrame:
     """The ten-field signal from latest rows carrying ``predicted_price``.
 
-    A current price of 0 (or none) gives the complete fallback row.
+    A current price of 0 (or none) gives the complete fallback row, as does
+    ``fallback_all`` (no model to serve).
     """
     j = scored.join(trends, "asset", "left")
     cur = F.col("price_usd")
     v = rules.variation_pct(F.col("predicted_price"), cur)
-    ok = cur.isNotNull() & (cur != 0)
+    ok = cur.isNotNull() & (cur != 0) & F.lit(not fallback_all)
 
     def pick(good: Column, fallback: Column) -> Column:
         return F.when(ok, good).otherwise(fallback)
@@ -104,20 +105,19 @@ def signal_fields(scored: DataFrame, trends: DataFrame) -> DataFrame:
     )
 
 
-def fallback_signal(coin: Column) -> list[Column]:
-    """Columns of the complete no-data row for ``coin``."""
-    return [
-        coin.alias("coin"),
-        F.lit("no_data").alias("prediction"),
-        F.lit(0.0).alias("probability"),
-        F.lit(0.0).alias("current_price"),
-        F.lit(0.0).alias("predicted_price"),
-        F.lit(0.0).alias("variation_pct"),
-        F.lit(0.0).alias("market_cap"),
-        fallback_trend().alias("trend_data"),
-        F.lit("unknown").alias("risk_level"),
-        F.lit(0.0).alias("confidence"),
-    ]
+def fallback_values() -> dict[str, Column]:
+    """Values of the complete no-data row, by signal field (``coin`` excluded)."""
+    return {
+        "prediction": F.lit("no_data"),
+        "probability": F.lit(0.0),
+        "current_price": F.lit(0.0),
+        "predicted_price": F.lit(0.0),
+        "variation_pct": F.lit(0.0),
+        "market_cap": F.lit(0.0),
+        "trend_data": fallback_trend(),
+        "risk_level": F.lit("unknown"),
+        "confidence": F.lit(0.0),
+    }
 
 
 def resolve_requests(requests: DataFrame, latest: DataFrame) -> DataFrame:
