@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from candela.functions.timeparts import utc_hour_floor
 
-HOUR = F.expr("INTERVAL 1 HOUR")
+
+def _hour() -> Column:
+    return F.expr("INTERVAL 1 HOUR")
 
 
 def _ceil_hour(ts: Column) -> Column:
@@ -47,11 +49,11 @@ def resample_ffill(
     start = _ceil_hour(F.col("_t"))
     # Hours strictly before the next observation; the last one covers only itself if on the hour.
     end = F.when(
-        F.col("_next").isNotNull(), _ceil_hour(F.col("_next")) - HOUR
+        F.col("_next").isNotNull(), _ceil_hour(F.col("_next")) - _hour()
     ).otherwise(utc_hour_floor(F.col("_t")))
     covered = seq.where(start <= end).select(
         key,
-        F.explode(F.sequence(start, end, HOUR)).alias(out_time),
+        F.explode(F.sequence(start, end, _hour())).alias(out_time),
         F.col("_v").alias(value),
     )
     # The floored first hour precedes an off-grid first observation.
@@ -104,10 +106,10 @@ def fill_hourly(df: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """
     w = Window.partitionBy(key).orderBy(time)
     nxt = df.select(key, time, value, F.lead(time).over(w).alias("_next"))
-    end = F.coalesce(F.col("_next") - HOUR, F.col(time))
+    end = F.coalesce(F.col("_next") - _hour(), F.col(time))
     return nxt.select(
         key,
-        F.explode(F.sequence(F.col(time), end, HOUR)).alias("_h"),
+        F.explode(F.sequence(F.col(time), end, _hour())).alias("_h"),
         F.col(time).alias("_src"),
         value,
     ).select(
@@ -123,9 +125,9 @@ def gaps(df: DataFrame, key: str, time: str) -> DataFrame:
     w = Window.partitionBy(key).orderBy(time)
     pairs = df.select(key, F.col(time).alias("_t"), F.lead(time).over(w).alias("_n"))
     hours = F.floor((F.unix_micros("_n") - F.unix_micros("_t")) / 3_600_000_000)
-    return pairs.where(F.col("_n") > F.col("_t") + HOUR).select(
+    return pairs.where(F.col("_n") > F.col("_t") + _hour()).select(
         key,
-        (F.col("_t") + HOUR).alias("gap_start"),
-        (F.col("_n") - HOUR).alias("gap_end"),
+        (F.col("_t") + _hour()).alias("gap_start"),
+        (F.col("_n") - _hour()).alias("gap_end"),
         (hours - 1).cast("long").alias("missing_hours"),
     )
