@@ -386,3 +386,197 @@ SELECT exchange_symbol, open_time, candle_close, bar_close,
        (bar_close - candle_close) / nullif(candle_close, 0) * 100 AS close_diff_pct
 FROM c JOIN b USING (exchange_symbol, open_time)
 """
+
+# --- signals -------------------------------------------------------------------------
+
+LATEST_ROW_CTE = """
+latest AS (
+  SELECT * FROM features WHERE price_usd IS NOT NULL AND crypto_encoded IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY asset ORDER BY timestamp DESC) = 1
+)"""
+
+TREND_CTE = """
+filled AS (
+  SELECT asset, timestamp, last_value(price_usd IGNORE NULLS) OVER (PARTITION BY asset ORDER BY timestamp
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS p FROM features
+),
+last7 AS (
+  SELECT asset, list(p ORDER BY timestamp) AS a FROM (
+    SELECT * FROM filled WHERE p IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY asset ORDER BY timestamp DESC) <= 7) GROUP BY asset
+),
+padded AS (SELECT asset, list_concat(list_resize([a[1]], 7 - len(a), a[1]), a) AS v FROM last7),
+trend AS (
+  SELECT asset, list_transform(v, lambda x: CASE WHEN list_max(v) = list_min(v) THEN 0.0
+         ELSE round_even((x - list_min(v)) / (list_max(v) - list_min(v)) * 100, 2) END) AS trend
+  FROM padded
+)"""
+
+TREND_SPARKLINES_SQL = f"WITH {PROCESSED_CTE}, {FEATURES_CTE}, {TREND_CTE} SELECT asset, trend FROM trend"
+
+MODEL_INPUT_VECTORS_SQL = f"""
+WITH {PROCESSED_CTE}, {FEATURES_CTE}, {LATEST_ROW_CTE}
+SELECT asset, timestamp, list_transform(
+  [market_cap, change_1h_pct, change_24h_pct, change_7d_pct, volatility_30d, rsi_14, volume_24h,
+   CAST(crypto_encoded AS DOUBLE), CAST(hour AS DOUBLE), CAST(day_of_week AS DOUBLE), CAST(month AS DOUBLE)],
+  lambda x: CASE WHEN x IS NULL OR isnan(x) OR isinf(x) THEN 0.0 ELSE x END) AS features
+FROM latest
+"""
+
+ASSET_CODE_LOOKUP_SQL = f"""
+WITH {PROCESSED_CTE},
+codes AS (SELECT asset, CAST(dense_rank() OVER (ORDER BY asset) - 1 AS INTEGER) AS code FROM (SELECT DISTINCT asset FROM processed))
+SELECT r.request_id, r.query, coalesce(c.code, -1) AS code
+FROM user_requests r LEFT JOIN codes c ON lower(c.asset) = lower(trim(r.query))
+WHERE r.kind = 'predict'
+"""
+
+TOP_MOVERS_24H_SQL = f"""
+WITH {PROCESSED_CTE}, {FEATURES_CTE},
+l AS (SELECT asset, timestamp, change_24h_pct FROM features WHERE change_24h_pct IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY asset ORDER BY timestamp DESC) = 1)
+SELECT 'gainers' AS direction, CAST(row_number() OVER (ORDER BY change_24h_pct DESC, asset) AS INTEGER) AS rank,
+       asset, timestamp, change_24h_pct FROM l QUALIFY rank <= 10
+UNION ALL
+SELECT 'losers', CAST(row_number() OVER (ORDER BY change_24h_pct ASC, asset) AS INTEGER) AS rank,
+       asset, timestamp, change_24h_pct FROM l QUALIFY rank <= 10
+"""
+
+RSI_EXTREMES_SQL = f"""
+WITH {PROCESSED_CTE}, {FEATURES_CTE},
+s AS (SELECT asset, timestamp, rsi_14,
+             CASE WHEN rsi_14 > 70 THEN 'overbought' WHEN rsi_14 < 30 THEN 'oversold' END AS state,
+             row_number() OVER (PARTITION BY asset ORDER BY timestamp) AS i FROM features),
+g AS (SELECT *, i - row_number() OVER (PARTITION BY asset, state ORDER BY timestamp) AS grp FROM s WHERE state IS NOT NULL)
+SELECT asset, state, min(timestamp) AS start_time, max(timestamp) AS end_time, count(*) AS rows,
+       CASE WHEN state = 'overbought' THEN max(rsi_14) ELSE min(rsi_14) END AS peak
+FROM g GROUP BY asset, state, grp
+"""
+
+RESOLVE_SIGNAL_REQUESTS_SQL = f"""
+WITH {PROCESSED_CTE}, {FEATURES_CTE}, {LATEST_ROW_CTE}
+SELECT r.request_id, upper(r.query) AS coin,
+       CASE WHEN r.query <> '' THEN l.asset END AS asset,
+       CASE WHEN r.query IS NULL OR r.query = '' OR l.asset IS NULL THEN 'rejected'
+            WHEN l.price_usd = 0 THEN 'no_data' ELSE 'ok' END AS status
+FROM user_requests r LEFT JOIN latest l ON lower(l.asset) = lower(r.query)
+WHERE r.kind = 'predict'
+"""
+
+NAIVE_SIGNALS_SQL = f"""
+WITH {PROCESSED_CTE}, {FEATURES_CTE}, {TREND_CTE},
+prev AS (SELECT *, lag(price_usd) OVER (PARTITION BY asset ORDER BY timestamp) AS prev_price FROM features),
+latest AS (
+  SELECT * FROM prev WHERE price_usd IS NOT NULL AND crypto_encoded IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY asset ORDER BY timestamp DESC) = 1
+),
+v AS (SELECT l.*, coalesce(prev_price, price_usd) AS predicted, t.trend,
+             (coalesce(prev_price, price_usd) - price_usd) / nullif(price_usd, 0) * 100 AS v
+      FROM latest l LEFT JOIN trend t USING (asset))
+SELECT upper(asset) AS coin,
+  CASE WHEN price_usd = 0 THEN 'no_data' WHEN v > 0 THEN 'up' ELSE 'down' END AS prediction,
+  CASE WHEN price_usd = 0 THEN 0.0 ELSE round_even(least(abs(v) / 10, 1), 4) END AS probability,
+  CASE WHEN price_usd = 0 THEN 0.0 ELSE price_usd END AS current_price,
+  CASE WHEN price_usd = 0 THEN 0.0 ELSE predicted END AS predicted_price,
+  CASE WHEN price_usd = 0 THEN 0.0 ELSE round_even(v, 4) END AS variation_pct,
+  CASE WHEN price_usd = 0 THEN 0.0 ELSE market_cap END AS market_cap,
+  CASE WHEN price_usd = 0 THEN [50.0, 50.0, 50.0, 50.0, 50.0, 50.0, 50.0] ELSE trend END AS trend_data,
+  CASE WHEN price_usd = 0 THEN 'unknown' WHEN volatility_30d > 5 THEN 'high' WHEN volatility_30d > 2 THEN 'medium' ELSE 'low' END AS risk_level,
+  CASE WHEN price_usd = 0 THEN 0.0 ELSE round_even(least(abs(v) / 10, 1), 4) END AS confidence
+FROM v
+"""
+
+# --- training rows, splits and stand-in metrics ---------------------------------------
+
+KEPT = """market_cap IS NOT NULL AND NOT isnan(market_cap) AND change_1h_pct IS NOT NULL AND NOT isnan(change_1h_pct)
+  AND change_24h_pct IS NOT NULL AND NOT isnan(change_24h_pct) AND change_7d_pct IS NOT NULL AND NOT isnan(change_7d_pct)
+  AND volatility_30d IS NOT NULL AND NOT isnan(volatility_30d) AND rsi_14 IS NOT NULL AND NOT isnan(rsi_14)
+  AND volume_24h IS NOT NULL AND NOT isnan(volume_24h) AND crypto_encoded IS NOT NULL AND hour IS NOT NULL
+  AND day_of_week IS NOT NULL AND month IS NOT NULL AND price_usd IS NOT NULL AND NOT isnan(price_usd)"""
+
+TRAINING_SUMMARY_SQL = f"""
+WITH {PROCESSED_CTE}, {FEATURES_CTE}
+SELECT count(*) AS total_rows, count(*) FILTER (WHERE {KEPT}) AS kept_rows,
+       count(*) - count(*) FILTER (WHERE {KEPT}) AS dropped_rows,
+       min(price_usd) FILTER (WHERE {KEPT}) AS target_min, max(price_usd) FILTER (WHERE {KEPT}) AS target_max,
+       avg(price_usd) FILTER (WHERE {KEPT}) AS target_mean
+FROM features
+"""
+
+SPLITS_CTE = f"""
+prevp AS (SELECT *, lag(price_usd) OVER (PARTITION BY asset ORDER BY timestamp) AS predicted FROM features),
+train AS (SELECT *, row_number() OVER (ORDER BY timestamp, asset) - 1 AS idx FROM prevp WHERE {KEPT}),
+n AS (SELECT count(*) AS n, count(*) // 6 AS t FROM train),
+roles AS (
+  SELECT train.*,
+    CASE WHEN t > 0 AND idx >= n - 5 * t AND idx < n - t * 0 THEN CAST(floor((idx - (n - 5 * t)) / t) + 1 AS INTEGER) END AS test_fold,
+    CASE WHEN idx < n - 5 * t THEN 1 WHEN idx < n - 4 * t THEN 2 WHEN idx < n - 3 * t THEN 3
+         WHEN idx < n - 2 * t THEN 4 WHEN idx < n - t THEN 5 END AS first_train_fold,
+    CASE WHEN idx < floor(0.8 * n) THEN 'train' ELSE 'test' END AS holdout
+  FROM train, n
+)"""
+
+CHRONOLOGICAL_SPLITS_SQL = f"""
+WITH {PROCESSED_CTE}, {FEATURES_CTE}, {SPLITS_CTE}
+SELECT asset, timestamp, CAST(idx AS BIGINT) AS idx, CAST(test_fold AS INTEGER) AS test_fold,
+       CAST(first_train_fold AS INTEGER) AS first_train_fold, holdout FROM roles
+"""
+
+def _metrics(where: str, group: str = "") -> str:
+    return f"""count(*) AS rows, avg(abs(price_usd - predicted)) AS mae,
+      sqrt(avg((price_usd - predicted) ^ 2)) AS rmse,
+      CASE WHEN count(*) < 2 THEN NULL
+           WHEN var_pop(price_usd) = 0 THEN CASE WHEN sum((price_usd - predicted) ^ 2) = 0 THEN 1.0 ELSE 0.0 END
+           ELSE 1 - sum((price_usd - predicted) ^ 2) / (var_pop(price_usd) * count(*)) END AS r2
+    FROM scored WHERE {where} {group}"""
+
+
+NAIVE_FORECAST_METRICS_SQL = f"""
+WITH {PROCESSED_CTE}, {FEATURES_CTE}, {SPLITS_CTE},
+scored AS (SELECT * FROM roles WHERE predicted IS NOT NULL),
+folds AS (SELECT f AS fold FROM range(1, 6) t(f)),
+per_fold AS (
+  SELECT 'fold' AS scope, CAST(test_fold AS INTEGER) AS fold, '' AS asset, {_metrics('test_fold IS NOT NULL', 'GROUP BY test_fold')}
+),
+fold_rows AS (
+  SELECT 'fold' AS scope, CAST(folds.fold AS INTEGER) AS fold, '' AS asset, coalesce(p.rows, 0) AS rows, p.mae, p.rmse, p.r2
+  FROM folds LEFT JOIN per_fold p ON p.fold = folds.fold
+)
+SELECT * FROM fold_rows
+UNION ALL SELECT 'fold_mean', 0, '', sum(rows), avg(mae), avg(rmse), avg(r2) FROM fold_rows
+UNION ALL SELECT 'holdout', 0, '', {_metrics("holdout = 'test'")}
+UNION ALL SELECT 'in_sample', 0, '', {_metrics('true')}
+UNION ALL SELECT 'asset', 0, asset, {_metrics('true', 'GROUP BY asset')}
+"""
+
+PREDICTION_REPORT_SQL = f"""
+WITH {PROCESSED_CTE}, {FEATURES_CTE}, {SPLITS_CTE}
+SELECT round_even(avg(abs(price_usd - predicted)), 4) AS mae,
+       round_even(sqrt(avg((price_usd - predicted) ^ 2)), 4) AS rmse,
+       count(*) AS samples, 3 AS value_columns
+FROM roles WHERE predicted IS NOT NULL
+"""
+
+# --- streams -------------------------------------------------------------------------
+
+STREAM_DEDUPE_TRADES_SQL = "SELECT DISTINCT * FROM trades WHERE price > 0 AND qty IS NOT NULL"
+
+STREAM_LATEST_TRADE_PRICE_SQL = """
+WITH u AS (SELECT DISTINCT * FROM trades)
+SELECT exchange_symbol,
+       arg_max(price, (trade_time, trade_id)) FILTER (WHERE price > 0) AS last_price,
+       arg_max(trade_time, (trade_time, trade_id)) FILTER (WHERE price > 0) AS last_trade_time,
+       count(*) AS trades
+FROM u GROUP BY exchange_symbol HAVING count(*) FILTER (WHERE price > 0) > 0
+"""
+
+LIVE_MARKET_BOARD_SQL = """
+WITH q AS (
+  SELECT * FROM market_snapshots
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY polled_at DESC, last_updated DESC, current_price DESC) = 1
+)
+SELECT CAST(row_number() OVER (ORDER BY market_cap DESC, id) AS INTEGER) AS rank, id, polled_at, market_cap,
+       current_price, price_change_percentage_24h
+FROM q WHERE market_cap IS NOT NULL AND NOT isnan(market_cap)
+ORDER BY market_cap DESC, id LIMIT 100
+"""
