@@ -580,3 +580,94 @@ SELECT CAST(row_number() OVER (ORDER BY market_cap DESC, id) AS INTEGER) AS rank
 FROM q WHERE market_cap IS NOT NULL AND NOT isnan(market_cap)
 ORDER BY market_cap DESC, id LIMIT 100
 """
+
+# --- data quality and ingest -----------------------------------------------------------
+
+PROFILE_COLUMNS_SQL = """
+WITH c AS (SELECT count(*) AS n, count(asset) AS c1, count(open_time) AS c2, count(open_price) AS c3,
+                  count(high_price) AS c4, count(low_price) AS c5, count(close_price) AS c6, count(volume) AS c7,
+                  count(close_time) AS c8, count(market_cap) AS c9, count(source_file) AS c10,
+                  count(ingested_at) AS c11, count(row_index) AS c12 FROM raw_candles),
+cols AS (
+  SELECT * FROM (VALUES (1, 'asset', 'string'), (2, 'open_time', 'timestamp'), (3, 'open_price', 'string'),
+    (4, 'high_price', 'string'), (5, 'low_price', 'string'), (6, 'close_price', 'string'), (7, 'volume', 'string'),
+    (8, 'close_time', 'bigint'), (9, 'market_cap', 'double'), (10, 'source_file', 'string'),
+    (11, 'ingested_at', 'timestamp'), (12, 'row_index', 'bigint')) t(position, column_name, data_type)
+),
+v AS (
+  SELECT unnest([1,2,3,4,5,6,7,8,9,10,11,12]) AS position, unnest([c1,c2,c3,c4,c5,c6,c7,c8,c9,c10,c11,c12]) AS non_null, n FROM c
+)
+SELECT CAST(cols.position AS INTEGER) AS position, column_name, data_type, non_null, n - non_null AS nulls,
+       CASE WHEN n = 0 THEN 0.0 ELSE round_even((n - non_null) / n * 100, 2) END AS null_pct,
+       data_type = 'string' AS still_text
+FROM cols JOIN v USING (position)
+"""
+
+QUARANTINE_BAD_CANDLES_SQL = f"""
+WITH p AS (
+  SELECT *, {_num('open_price')} AS o, {_num('high_price')} AS h, {_num('low_price')} AS l,
+         {_num('close_price')} AS c, {_num('volume')} AS v FROM raw_candles
+),
+last AS (
+  SELECT asset, open_time, (o IS NULL OR c IS NULL OR v IS NULL) AS broken FROM p
+  QUALIFY row_number() OVER (PARTITION BY asset, open_time ORDER BY ingested_at DESC, source_file DESC, row_index DESC) = 1
+),
+r AS (
+  SELECT p.*, last.broken,
+    CASE WHEN open_price IS NOT NULL AND o IS NULL THEN 'unparsed_open'
+         WHEN close_price IS NOT NULL AND c IS NULL THEN 'unparsed_close'
+         WHEN volume IS NOT NULL AND v IS NULL THEN 'unparsed_volume'
+         WHEN o IS NOT NULL AND c IS NOT NULL AND v IS NOT NULL AND last.broken THEN 'superseded_by_broken'
+         WHEN o <= 0 THEN 'non_positive_open'
+         WHEN v < 0 THEN 'negative_volume'
+         WHEN h < l THEN 'high_below_low'
+         WHEN (high_price IS NOT NULL AND h IS NULL) OR (low_price IS NOT NULL AND l IS NULL) THEN 'unparsed_high_low'
+    END AS reason
+  FROM p JOIN last USING (asset, open_time)
+)
+SELECT source_file, row_index, asset, open_time, reason,
+  CASE reason WHEN 'unparsed_open' THEN open_price WHEN 'unparsed_close' THEN close_price
+              WHEN 'unparsed_volume' THEN volume
+              WHEN 'unparsed_high_low' THEN CASE WHEN high_price IS NOT NULL AND h IS NULL THEN high_price ELSE low_price END
+  END AS bad_value
+FROM r WHERE reason IS NOT NULL
+"""
+
+INGEST_RAW_LAYER_SQL = f"""
+WITH {PAGE_CANDLES_CTE}, {CAP_PAIRS_CTE},
+named AS (
+  SELECT r.asset, r.aggregator_id, c.* FROM page_candles c JOIN asset_registry r USING (exchange_symbol)
+  WHERE c.open_time BETWEEN TIMESTAMPTZ '2025-01-01 00:00:00+00' AND TIMESTAMPTZ '2026-01-01 00:00:00+00'
+),
+bounds AS (SELECT aggregator_id, min(hour_start) AS gf, max(hour_start) AS gl FROM cap_grid GROUP BY aggregator_id)
+SELECT n.page_id, n.position, n.asset, n.open_time, n.open_price, n.high_price, n.low_price, n.close_price,
+       n.volume, n.close_time, g.market_cap
+FROM named n LEFT JOIN bounds b ON n.aggregator_id = b.aggregator_id
+     LEFT JOIN cap_grid g ON g.aggregator_id = n.aggregator_id AND g.hour_start = n.open_time
+WHERE b.gf IS NULL OR n.open_time BETWEEN b.gf AND b.gl
+"""
+
+BOARD_DISPLAY_TEXT_SQL = f"""
+WITH {BOARD_CTE}
+SELECT rank, id,
+  CASE WHEN current_price IS NULL OR isnan(current_price) OR isinf(current_price) THEN '-'
+       WHEN current_price >= 1 THEN '$' || format('{{:,.2f}}', current_price)
+       ELSE '$' || regexp_replace(format('{{:.8f}}', current_price), '(\\.[0-9]{{2}}[0-9]*?)0+$', '\\1') END AS price_text,
+  CASE WHEN price_change_percentage_24h IS NULL OR isnan(price_change_percentage_24h)
+            OR isinf(price_change_percentage_24h) THEN '-'
+       WHEN price_change_percentage_24h >= 0 THEN '▲ ' || format('{{:.2f}}', abs(price_change_percentage_24h)) || '%'
+       ELSE '▼ ' || format('{{:.2f}}', abs(price_change_percentage_24h)) || '%' END AS change_label
+FROM board
+"""
+
+TRADE_FEATURES_CTE = f"""
+{TRADES_CTE},
+bars AS (
+  SELECT r.asset, date_trunc('hour', g.trade_time) AS open_time,
+         arg_max(g.price, (g.trade_time, g.trade_id)) AS close_price, sum(g.qty) AS volume,
+         CAST(NULL AS DOUBLE) AS market_cap
+  FROM good g JOIN asset_registry r USING (exchange_symbol) GROUP BY 1, 2
+),
+processed AS (SELECT * FROM bars)"""
+
+FEATURES_FROM_TRADES_SQL = f"WITH {TRADE_FEATURES_CTE}, {FEATURES_CTE} SELECT * FROM features"
