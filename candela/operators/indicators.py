@@ -76,7 +76,7 @@ def rsi(gain_mean: Column, loss_mean: Column) -> Column:
 
 
 def indicator_columns(w: Window, price: str = "close_price", volume: str = "volume") -> dict[str, Column]:
-    """Indicator expressions over an ordered window ``w`` of one series."""
+    """Indicator expressions over an ordered window ``w`` of one series (volatility aside)."""
     x = F.col(price)
     prev = F.lag(x, 1).over(w)
     d = F.coalesce(x - prev, F.lit(0.0))
@@ -87,13 +87,67 @@ def indicator_columns(w: Window, price: str = "close_price", volume: str = "volu
         "change_1h_pct": pct_change(x, F.lag(x, CHANGE_LAGS[0]).over(w)),
         "change_24h_pct": pct_change(x, F.lag(x, CHANGE_LAGS[1]).over(w)),
         "change_7d_pct": pct_change(x, F.lag(x, CHANGE_LAGS[2]).over(w)),
-        "volatility_30d": F.stddev_samp(x).over(w.rowsBetween(-(VOLATILITY_ROWS - 1), 0)),
         "_gain": gain,
         "_loss": loss,
         "volume_24h": F.sum(F.col(volume)).over(w.rowsBetween(-(VOLUME_ROWS - 1), 0)),
     }
 
 
+def rolling_stddev(
+    df: DataFrame, x: str, partition: list[str], rn: str, n: int = VOLATILITY_ROWS, out: str = "volatility_30d"
+) -> DataFrame:
+    """Sample standard deviation of ``x`` over this and the previous ``n - 1`` rows, in O(rows).
+
+    A sliding frame makes Spark re-aggregate all ``n`` rows for every row.
+    Instead the series is cut into sub-blocks of ``n`` rows (by the row
+    position ``rn``); running count, mean and M2 are taken forwards and
+    backwards inside each sub-block, and a row's frame is the merge of its
+    own sub-block prefix with the suffix of the previous sub-block that starts
+    ``n - 1`` rows back (pairwise update of Chan, Golub and LeVeque). Every
+    statistic comes from Spark's stable running moments, and a frame whose
+    minimum equals its maximum gives exactly 0. NULL values are skipped and fewer than two values give
+    NULL, as with ``stddev_samp``.
+    """
+    sub = [*partition, "_sd_sub"]
+    fwd = Window.partitionBy(*sub).orderBy(rn).rowsBetween(Window.unboundedPreceding, 0)
+    bwd = Window.partitionBy(*sub).orderBy(F.desc(rn)).rowsBetween(Window.unboundedPreceding, 0)
+    v = F.col(x)
+    staged = df.withColumn("_sd_sub", F.floor(F.col(rn) / n)).withColumns(
+        {
+            "_pn": F.count(v).over(fwd),
+            "_pm": F.avg(v).over(fwd),
+            "_pq": F.var_pop(v).over(fwd) * F.count(v).over(fwd),
+            "_plo": F.min(v).over(fwd),
+            "_phi": F.max(v).over(fwd),
+            "_sfx": F.struct(
+                F.count(v).over(bwd).alias("n"),
+                F.avg(v).over(bwd).alias("m"),
+                (F.var_pop(v).over(bwd) * F.count(v).over(bwd)).alias("q"),
+                F.min(v).over(bwd).alias("lo"),
+                F.max(v).over(bwd).alias("hi"),
+            ),
+        }
+    )
+    series = Window.partitionBy(*partition).orderBy(rn)
+    prev = F.lag("_sfx", n - 1).over(series)
+    last_in_sub = F.col(rn) - F.col("_sd_sub") * n == n - 1
+    use_prev = ~last_in_sub & prev.isNotNull() & (prev["n"] > 0)
+    nb = F.when(use_prev, prev["n"]).otherwise(F.lit(0))
+    mb = F.when(use_prev, prev["m"]).otherwise(F.lit(0.0))
+    qb = F.when(use_prev, prev["q"]).otherwise(F.lit(0.0))
+    na, ma, qa = F.col("_pn"), F.coalesce(F.col("_pm"), F.lit(0.0)), F.coalesce(F.col("_pq"), F.lit(0.0))
+    total = na + nb
+    delta = mb - ma
+    m2 = qa + qb + F.when(total > 0, delta * delta * na * nb / total).otherwise(F.lit(0.0))
+    lo = F.when(use_prev, F.least(F.col("_plo"), prev["lo"])).otherwise(F.col("_plo"))
+    hi = F.when(use_prev, F.greatest(F.col("_phi"), prev["hi"])).otherwise(F.col("_phi"))
+    sd = F.when(
+        total >= 2,
+        F.when(lo == hi, F.lit(0.0)).otherwise(F.sqrt(F.greatest(m2, F.lit(0.0)) / (total - 1))),
+    )
+    return staged.withColumn(out, sd).drop("_sd_sub", "_pn", "_pm", "_pq", "_plo", "_phi", "_sfx")
+
+
 def asset_codes(candles: DataFrame, key: str = "asset") -> DataFrame:
     """Zero-based code of each distinct asset in case-sensitive binary order.
 
@@ -153,9 +207,15 @@ def build_features(
     codes = asset_codes(base, key) if codes is None else codes
     if block_rows is None:
         w = Window.partitionBy(key).orderBy(time)
-        return _finish(base.withColumns(indicator_columns(w, price, volume)), codes, key, time, price)
+        numbered = base.withColumn("_rn", F.row_number().over(w) - 1)
+        with_sd = rolling_stddev(numbered, price, [key], "_rn")
+        computed = with_sd.withColumns(indicator_columns(Window.partitionBy(key).orderBy("_rn"), price, volume))
+        return _finish(computed, codes, key, time, price)
     numbered = with_row_index(base, key, time)
-    laid = blocked(numbered, "_rn", block_rows, LOOKBACK)
+    # One hash partitioning on (key, block) serves every window below, the
+    # finer (key, block, sub-block) ones included.
+    laid = blocked(numbered, "_rn", block_rows, LOOKBACK).repartition(key, "_block")
+    with_sd = rolling_stddev(laid, price, [key, "_block"], "_rn")
     w = Window.partitionBy(key, "_block").orderBy("_rn")
-    computed = laid.withColumns(indicator_columns(w, price, volume)).where(F.col("_own"))
+    computed = with_sd.withColumns(indicator_columns(w, price, volume)).where(F.col("_own"))
     return _finish(computed, codes, key, time, price)
