@@ -671,3 +671,50 @@ bars AS (
 processed AS (SELECT * FROM bars)"""
 
 FEATURES_FROM_TRADES_SQL = f"WITH {TRADE_FEATURES_CTE}, {FEATURES_CTE} SELECT * FROM features"
+
+# --- the end-to-end build ------------------------------------------------------------
+
+BUILD_LAKE_SQL = f"""
+WITH {PAGE_CANDLES_CTE}, {CAP_PAIRS_CTE},
+named AS (
+  SELECT r.asset, r.aggregator_id, c.* FROM page_candles c JOIN asset_registry r USING (exchange_symbol)
+  WHERE c.open_time BETWEEN TIMESTAMPTZ '2025-01-01 00:00:00+00' AND TIMESTAMPTZ '2026-01-01 00:00:00+00'
+),
+bounds AS (SELECT aggregator_id, min(hour_start) AS gf, max(hour_start) AS gl FROM cap_grid GROUP BY aggregator_id),
+ingested AS (
+  SELECT n.asset, n.open_time, n.open_price, n.high_price, n.low_price, n.close_price, n.volume, n.close_time,
+         g.market_cap, 1 AS k, n.fetched_at AS t, CAST(NULL AS VARCHAR) AS f, n.position AS i, n.page_id AS p
+  FROM named n LEFT JOIN bounds b ON n.aggregator_id = b.aggregator_id
+       LEFT JOIN cap_grid g ON g.aggregator_id = n.aggregator_id AND g.hour_start = n.open_time
+  WHERE b.gf IS NULL OR n.open_time BETWEEN b.gf AND b.gl
+),
+stacked AS (
+  SELECT asset, open_time, open_price, high_price, low_price, close_price, volume, close_time, market_cap,
+         0 AS k, ingested_at AS t, source_file AS f, row_index AS i, CAST(NULL AS BIGINT) AS p FROM raw_candles
+  UNION ALL SELECT * FROM ingested
+),
+processed AS (
+  SELECT * FROM (
+    SELECT asset, open_time,
+           {_num('open_price')} AS open_price, {_num('high_price')} AS high_price,
+           {_num('low_price')} AS low_price, {_num('close_price')} AS close_price,
+           {_num('volume')} AS volume, make_timestamp(close_time * 1000) AS close_time, market_cap,
+           row_number() OVER (PARTITION BY asset, open_time ORDER BY k DESC, t DESC, f DESC NULLS LAST, p DESC, i DESC) AS rn
+    FROM stacked)
+  WHERE rn = 1 AND open_price IS NOT NULL AND close_price IS NOT NULL AND volume IS NOT NULL
+),
+per_asset AS (SELECT asset, count(*) AS n FROM processed GROUP BY asset),
+verdict AS (
+  SELECT (SELECT count(*) > 0 FROM processed)
+     AND (SELECT count(*) = count(DISTINCT (asset, open_time)) FROM processed)
+     AND (SELECT count(*) FILTER (WHERE open_price IS NULL OR isnan(open_price) OR close_price IS NULL OR isnan(close_price)
+                                  OR volume IS NULL OR isnan(volume)) = 0 FROM processed)
+     AND (SELECT count(*) FILTER (WHERE NOT coalesce(open_price > 0, false) OR NOT coalesce(volume >= 0, false)
+                                  OR NOT coalesce(high_price >= low_price AND NOT isnan(high_price) AND NOT isnan(low_price), false)) = 0
+          FROM processed)
+     AND (SELECT coalesce(max(open_time) > TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 7 DAY, false) FROM processed)
+     AND (SELECT count(*) = 5 AND coalesce(stddev_samp(n) < 100, false) FROM per_asset) AS ok
+),
+{FEATURES_CTE}
+SELECT * FROM features WHERE (SELECT ok FROM verdict)
+"""
