@@ -65,16 +65,20 @@ def profile_columns(df: DataFrame) -> DataFrame:
 def count_sentinels(df: DataFrame, sentinels=SENTINELS) -> DataFrame:
     """Cells of every string column exactly equal to each sentinel; zero counts are absent.
 
-    Each row contributes one partial count per (sentinel) map-side, so the
-    aggregation never shuffles more than a handful of rows per task.
+    One global aggregation with a counter per sentinel (summed over the string
+    columns) combines map-side, so the scan is never widened or shuffled.
     """
     text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    cells = df.select(F.explode(F.array(*[F.col(f"`{c}`") for c in text_cols])).alias("cell"))
-    return (
-        cells.where(F.col("cell").isin(sentinels))
-        .groupBy(F.col("cell").alias("sentinel"))
-        .agg(F.count(F.lit(1)).alias("cells"))
+    counters = []
+    for i, token in enumerate(sentinels):
+        hits = [F.col(f"`{c}`") == F.lit(token) for c in text_cols]
+        total = sum((F.count_if(h) for h in hits), F.lit(0))
+        counters.append(total.alias(f"_s{i}"))
+    counts = df.agg(*counters)
+    entries = F.array(
+        *[F.struct(F.lit(token).alias("sentinel"), F.col(f"_s{i}").cast("long").alias("cells")) for i, token in enumerate(sentinels)]
     )
+    return counts.select(F.inline(entries)).where(F.col("cells") > 0)
 
 
 def stale_assets(

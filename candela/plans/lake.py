@@ -253,7 +253,7 @@ def partition_lake_by_asset(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = lake.path("processed_by_asset")
     processed = processed_candles(spark, tables_dir).withColumn("asset_key", F.lower("asset"))
     (
-        processed.repartition("asset_key")
+        processed.repartitionByRange("asset_key", "open_time")
         .sortWithinPartitions("asset_key", "open_time")
         .write.mode("overwrite")
         .partitionBy("asset_key")

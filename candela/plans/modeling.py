@@ -66,9 +66,11 @@ def materialize(spark: SparkSession, df: DataFrame, lake: Lake, name: str) -> Da
     return spark.read.parquet(path).cache()
 
 
-def indexed_training_set(spark: SparkSession, features: DataFrame, lake: Lake, horizon: int = 0):
+def indexed_training_set(spark: SparkSession, features: DataFrame, lake: Lake, horizon: int = 0, allow_empty: bool = False):
     """Training rows with chronological index ``idx`` and, for ``horizon > 0``,
-    the target moved ``horizon`` rows ahead within each asset; plus the row count."""
+    the target moved ``horizon`` rows ahead within each asset; plus the row count.
+
+    Fitting jobs fail on an empty set; reports pass ``allow_empty``."""
     rows = features
     if horizon > 0:
         w = Window.partitionBy("asset").orderBy("timestamp")
@@ -76,7 +78,7 @@ def indexed_training_set(spark: SparkSession, features: DataFrame, lake: Lake, h
     rows = training_rows(rows)
     indexed = materialize(spark, splits.chronological_index(rows), lake, "training")
     n = indexed.count()
-    if n == 0:
+    if n == 0 and not allow_empty:
         raise ValueError("no training rows: the feature table is empty or lacks the target")
     return indexed, n
 
@@ -146,12 +148,17 @@ def train_price_model(spark: SparkSession, tables_dir: str, run_time=DEFAULT_AS_
     return train_model(spark, feature_table(spark, tables_dir), lake, run_time=run_time)
 
 
-def ensure_model(spark: SparkSession, tables_dir: str):
-    """The active model of the input folder's lake, fitted with the training protocol if absent."""
+def ensure_model(spark: SparkSession, tables_dir: str, required: bool = True):
+    """The active model of the input folder's lake, fitted with the training protocol if absent.
+
+    Without training rows there is no model: an error when ``required``, else None.
+    """
     lake = lake_for(spark, tables_dir)
     model = gbt.load(spark, lake.models)
     if model is None:
-        indexed, _ = indexed_training_set(spark, feature_table(spark, tables_dir), lake)
+        indexed, n = indexed_training_set(spark, feature_table(spark, tables_dir), lake, allow_empty=not required)
+        if n == 0:
+            return None
         model = gbt.fit(indexed, gbt.TRAIN_PARAMS)
         gbt.save(model, lake.models, _version(DEFAULT_AS_OF))
         indexed.unpersist()
@@ -261,7 +268,7 @@ def refresh_model(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEF
 def chronological_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every training row's chronological index, fold roles and holdout role."""
     lake = lake_for(spark, tables_dir)
-    indexed, n = indexed_training_set(spark, feature_table(spark, tables_dir), lake)
+    indexed, n = indexed_training_set(spark, feature_table(spark, tables_dir), lake, allow_empty=True)
     return splits.split_roles(indexed, n).select("asset", "timestamp", "idx", "test_fold", "first_train_fold", "holdout")
 
 
@@ -273,7 +280,7 @@ def previous_price_rows(features: DataFrame) -> DataFrame:
 
 def naive_report(spark: SparkSession, features: DataFrame, lake: Lake) -> DataFrame:
     """The metric report of the previous-price stand-in: folds, fold mean, holdout, in-sample, assets."""
-    indexed, n = indexed_training_set(spark, previous_price_rows(features), lake)
+    indexed, n = indexed_training_set(spark, previous_price_rows(features), lake, allow_empty=True)
     roles = splits.split_roles(indexed, n).withColumn("actual", F.col(TARGET)).where(F.col("predicted").isNotNull())
     folds_df = metrics.regression_metrics(roles.where(F.col("test_fold").isNotNull()), by="test_fold")
     all_folds = spark.createDataFrame([(i,) for i in range(1, splits.N_FOLDS + 1)], "test_fold int")
@@ -298,7 +305,9 @@ def prediction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from candela.sources.predictions import read_predictions, summarize_predictions, write_predictions
 
     lake = lake_for(spark, tables_dir)
-    indexed, _ = indexed_training_set(spark, previous_price_rows(feature_table(spark, tables_dir)), lake)
+    indexed, _ = indexed_training_set(
+        spark, previous_price_rows(feature_table(spark, tables_dir)), lake, allow_empty=True
+    )
     preds = indexed.where(F.col("predicted").isNotNull()).select(
         "asset", "timestamp", F.col(TARGET).alias("actual"), "predicted",
         F.abs(F.col(TARGET) - F.col("predicted")).alias("error"),
@@ -370,7 +379,7 @@ def serve_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signals from the active model for every asset, written as one signal table."""
     lake = lake_for(spark, tables_dir)
     features = feature_table(spark, tables_dir)
-    model = ensure_model(spark, tables_dir)
+    model = ensure_model(spark, tables_dir, required=False)
     signals_df = serve(spark, features, model)
     out = lake.path("signals")
     signals_df.write.mode("overwrite").parquet(out)
@@ -384,7 +393,7 @@ def request_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = feature_table(spark, tables_dir)
     latest = sig.latest_rows(features, ("price_usd", "crypto_encoded"))
     resolved = sig.resolve_requests(read_table(spark, tables_dir, "user_requests"), latest)
-    served = serve(spark, features, ensure_model(spark, tables_dir)).drop("coin")
+    served = serve(spark, features, ensure_model(spark, tables_dir, required=False)).drop("coin")
     j = resolved.join(served, "asset", "left")
     ok = F.col("status") == "ok"
     cols = [F.col("coin")] + [
