@@ -108,8 +108,12 @@ def _fold_sets(indexed: DataFrame, n: int, gap: int = 0):
         yield fold, lo, hi, train, test
 
 
-def cross_validate(spark: SparkSession, indexed: DataFrame, n: int, p: gbt.BoostParams, gap: int = 0) -> DataFrame:
-    """Refit per expanding fold and score its test rows: one row per fold."""
+def cross_validate(spark: SparkSession, indexed: DataFrame, n: int, p: gbt.BoostParams, gap: int = 0, with_final: bool = False):
+    """Refit per expanding fold and score its test rows: one row per fold.
+
+    With ``with_final`` the fit on all rows runs concurrently with the folds
+    and is returned too, as ``(scores, final_model)``.
+    """
     def task(fold, lo, hi, train, test):
         def run():
             model = gbt.fit(train, p)
@@ -118,8 +122,13 @@ def cross_validate(spark: SparkSession, indexed: DataFrame, n: int, p: gbt.Boost
 
         return run
 
-    rows = gbt.parallel([task(*f) for f in _fold_sets(indexed, n, gap)])
-    return spark.createDataFrame(rows, "fold int, train_rows bigint, test_rows bigint, mae double, rmse double, r2 double")
+    tasks = [task(*f) for f in _fold_sets(indexed, n, gap)]
+    if with_final:
+        tasks.append(lambda: gbt.fit(indexed, p))
+    results = gbt.parallel(tasks)
+    rows = results[: len(results) - 1] if with_final else results
+    scores = spark.createDataFrame(rows, "fold int, train_rows bigint, test_rows bigint, mae double, rmse double, r2 double")
+    return (scores, results[-1]) if with_final else scores
 
 
 def _version(run_time: dt.datetime) -> str:
@@ -132,8 +141,7 @@ def train_model(
     """Cross-validate, fit the final model on all rows and save it as active and dated."""
     _log_summary(features)
     indexed, n = indexed_training_set(spark, features, lake)
-    scores = cross_validate(spark, indexed, n, p)
-    final = gbt.fit(indexed, p)
+    scores, final = cross_validate(spark, indexed, n, p, with_final=True)
     gbt.save(final, lake.models, _version(run_time))
     _log_importances(spark, final)
     out = lake.path("reports", "train_folds")
@@ -353,8 +361,7 @@ def next_hour_price_model(spark: SparkSession, tables_dir: str, horizon: int = 1
     """Cross-validate on the price ``horizon`` rows ahead with an ``horizon``-row gap; save the final fit."""
     lake = lake_for(spark, tables_dir)
     indexed, n = indexed_training_set(spark, feature_table(spark, tables_dir), lake, horizon=horizon)
-    scores = cross_validate(spark, indexed, n, gbt.TRAIN_PARAMS, gap=horizon)
-    final = gbt.fit(indexed, gbt.TRAIN_PARAMS)
+    scores, final = cross_validate(spark, indexed, n, gbt.TRAIN_PARAMS, gap=horizon, with_final=True)
     models = lake.path("models_horizon", f"h={horizon}")
     gbt.save(final, models, _version(run_time))
     spark.createDataFrame([(horizon,)], "horizon int").write.mode("overwrite").json(f"{models}/horizon")
