@@ -139,6 +139,16 @@ def resolve_requests(requests: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
+def select_assets(df: DataFrame, symbols: DataFrame, key: str = "asset", symbol: str = "symbol") -> tuple[DataFrame, DataFrame]:
+    """Rows of the requested assets, matched case-insensitively, and the requested
+    symbols outside the known assets (the rejected ones)."""
+    known = df.select(F.lower(key).alias("_k")).distinct()
+    asked = symbols.select(F.col(symbol), F.lower(symbol).alias("_k"))
+    kept = df.join(asked.select("_k").distinct(), F.lower(df[key]) == F.col("_k"), "left_semi")
+    rejected = asked.join(known, "_k", "left_anti").select(symbol)
+    return kept, rejected
+
+
 def code_lookup(requests: DataFrame, codes: DataFrame) -> DataFrame:
     """Fixed asset code for each 'predict' request; -1 when the trimmed name is unknown."""
     c = codes.select(F.lower("asset").alias("_k"), "crypto_encoded")
