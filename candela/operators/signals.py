@@ -35,15 +35,33 @@ def trend(features: DataFrame, points: int = TREND_POINTS, key: str = "asset", t
 
     Leading NULLs are dropped; a short series is left-padded with its first
     value; a flat one gives zeros. Values are rounded half-even to 2 places.
+
+    Only two per-asset top-k sets are needed: the last ``points`` rows and the
+    last ``points`` non-NULL prices (the fill of each recent row is the latest
+    of those at or before it). Spark applies such limits before the shuffle,
+    so even a very long series contributes only a few rows per task.
     """
-    grow = Window.partitionBy(key).orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
-    filled = features.select(key, time, F.last(price, ignorenulls=True).over(grow).alias("_p")).where(
-        F.col("_p").isNotNull()
-    )
     recent = Window.partitionBy(key).orderBy(F.desc(time))
-    last = filled.withColumn("_k", F.row_number().over(recent)).where(F.col("_k") <= points)
-    arr = F.transform(F.sort_array(F.collect_list(F.struct(time, "_p"))), lambda s: s["_p"])
-    got = last.groupBy(key).agg(arr.alias("_a"))
+    pair = F.struct(F.col(time).alias("t"), F.col(price).alias("p"))
+    last_rows = (
+        features.select(key, time, price, F.row_number().over(recent).alias("_k"))
+        .where(F.col("_k") <= points)
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(F.col(time))).alias("_times"))
+    )
+    last_prices = (
+        features.where(F.col(price).isNotNull())
+        .select(key, time, price, F.row_number().over(recent).alias("_k"))
+        .where(F.col("_k") <= points)
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(pair)).alias("_known"))
+    )
+    j = last_rows.join(last_prices, key)
+    filled = F.transform(
+        "_times", lambda t: F.try_element_at(F.filter("_known", lambda x: x["t"] <= t), F.lit(-1))["p"]
+    )
+    kept = F.filter(filled, lambda p: p.isNotNull())
+    got = j.select(key, kept.alias("_a")).where(F.size("_a") > 0)
     pad = F.array_repeat(F.element_at("_a", 1), F.lit(points) - F.size("_a"))
     full = F.concat(pad, F.col("_a"))
     return got.select(key, full.alias("_v")).select(

@@ -59,11 +59,16 @@ def resolve_signal_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def previous_price_signals(features: DataFrame) -> DataFrame:
-    """Signals whose forecast is the price of the row before each asset's latest row."""
-    w = Window.partitionBy("asset").orderBy("timestamp")
-    with_prev = features.withColumn("_prev", F.lag("price_usd").over(w))
-    latest = ops.latest_rows(with_prev, ("price_usd", "crypto_encoded"))
-    scored = latest.withColumn("predicted_price", F.coalesce("_prev", "price_usd"))
+    """Signals whose forecast is the price of the row before each asset's latest row.
+
+    The latest row and its predecessor come from two grouped aggregations, so
+    no task sorts a whole series.
+    """
+    latest = ops.latest_rows(features, ("price_usd", "crypto_encoded"))
+    cut = latest.select("asset", F.col("timestamp").alias("_latest"))
+    before = features.join(cut, "asset").where(F.col("timestamp") < F.col("_latest"))
+    prev = before.groupBy("asset").agg(F.max_by("price_usd", "timestamp").alias("_prev"))
+    scored = latest.join(prev, "asset", "left").withColumn("predicted_price", F.coalesce("_prev", "price_usd"))
     return ops.signal_fields(scored, ops.trend(features))
 
 
