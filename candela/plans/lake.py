@@ -55,8 +55,20 @@ def validate_processed(
     expected_assets: int = quality.EXPECTED_ASSETS,
     max_std: float = quality.MAX_STD,
 ) -> DataFrame:
-    """The twenty checks on the processed candles; logs each result."""
-    report = quality.validate(processed_candles(spark, tables_dir), as_of, expected_assets, max_std)
+    """The twenty checks on the processed candles; writes and logs each result.
+
+    The verdict (every check passed) is what gates the feature build in
+    :func:`build_lake`.
+    """
+    lake = lake_for(spark, tables_dir)
+    path = lake.path("reports", "validation")
+    quality.validate(processed_candles(spark, tables_dir), as_of, expected_assets, max_std).write.mode(
+        "overwrite"
+    ).parquet(path)
+    report = spark.read.parquet(path)
+    for r in report.collect():
+        log.info("check %s: %s", r["check"], "pass" if r["passed"] else "FAIL")
+    log.info("verdict: %s", quality.verdict(report))
     return report
 
 

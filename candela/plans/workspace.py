@@ -73,9 +73,14 @@ class Lake:
         return os.path.join(self.root, *parts)
 
 
+def qualified(path: str) -> str:
+    """Local paths made absolute; URIs (``scheme://...``) pass unchanged."""
+    return path if "://" in path else os.path.abspath(path)
+
+
 def lake_for(spark: SparkSession, tables_dir: str) -> Lake:
     """The lake workspace of one input folder."""
-    absdir = os.path.abspath(tables_dir)
+    absdir = qualified(tables_dir)
     tag = hashlib.sha1(absdir.encode()).hexdigest()[:10]
     name = f"{os.path.basename(absdir.rstrip('/')) or 'tables'}-{tag}"
     return Lake(os.path.join(shared_root(spark), "candela-lake", name))
