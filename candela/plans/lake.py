@@ -41,6 +41,19 @@ def feature_table(spark: SparkSession, tables_dir: str, run_time=DEFAULT_AS_OF)
     return indicators.build_features(processed_candles(spark, tables_dir, run_time))
 
 
+def feature_snapshot(spark: SparkSession, tables_dir: str, run_time=DEFAULT_AS_OF) -> DataFrame:
+    """The feature table written once to the lake's work area and read back.
+
+    Jobs that use the table in several branches read it instead of
+    recomputing the whole plan per branch.
+    """
+    from candela.plans.workspace import fresh_name
+
+    path = lake_for(spark, tables_dir).path("work", fresh_name("features"))
+    feature_table(spark, tables_dir, run_time).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def clean_candles(spark: SparkSession, tables_dir: str, run_time=DEFAULT_AS_OF) -> DataFrame:
     """Clean the raw layer and overwrite the processed layer, ordered by asset and time."""
     lake = lake_for(spark, tables_dir)

@@ -384,8 +384,10 @@ def serve(spark: SparkSession, features: DataFrame, model) -> DataFrame:
 
 def serve_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signals from the active model for every asset, written as one signal table."""
+    from candela.plans.lake import feature_snapshot
+
     lake = lake_for(spark, tables_dir)
-    features = feature_table(spark, tables_dir)
+    features = feature_snapshot(spark, tables_dir)
     model = ensure_model(spark, tables_dir, required=False)
     signals_df = serve(spark, features, model)
     out = lake.path("signals")
@@ -395,9 +397,10 @@ def serve_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every signal request answered with its asset's served signal or a complete fallback row."""
+    from candela.plans.lake import feature_snapshot
     from candela.sources.tables import read_table
 
-    features = feature_table(spark, tables_dir)
+    features = feature_snapshot(spark, tables_dir)
     latest = sig.latest_rows(features, ("price_usd", "crypto_encoded"))
     resolved = sig.resolve_requests(read_table(spark, tables_dir, "user_requests"), latest)
     served = serve(spark, features, ensure_model(spark, tables_dir, required=False)).drop("coin")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candela.functions.rules import risk_level
 from candela.operators import indicators
 from candela.operators import signals as ops
-from candela.plans.lake import feature_table, processed_candles
+from candela.plans.lake import feature_snapshot, feature_table, processed_candles
 from candela.sources.tables import read_table
 
 
@@ -74,4 +74,4 @@ def previous_price_signals(features: DataFrame) -> DataFrame:
 
 def naive_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signal rules applied to the previous-price stand-in forecast."""
-    return previous_price_signals(feature_table(spark, tables_dir)).drop("asset")
+    return previous_price_signals(feature_snapshot(spark, tables_dir)).drop("asset")
