@@ -8,10 +8,11 @@ proportional to the output and no series is ever materialised as one
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candela.functions.timeparts import utc_hour_floor
+from candela.operators.series import neighbor, with_row_index
 
 
 def _hour() -> Column:
@@ -37,14 +38,11 @@ def resample_ffill(
     hour is NULL when the first observation is off the hour, a final off-grid
     observation is unused, and a NULL value carries as NULL.
     """
-    tie = [F.col(order)] if order else []
-    w = Window.partitionBy(key).orderBy(F.col(time), *tie)
-    seq = obs.select(
-        key,
-        F.col(time).alias("_t"),
-        F.col(value).alias("_v"),
-        F.lead(F.col(time)).over(w).alias("_next"),
-        F.min(F.col(time)).over(Window.partitionBy(key)).alias("_first"),
+    numbered = with_row_index(obs, key, time, tie=[order] if order else ())
+    paired = neighbor(numbered, key, "_rn", 1, {time: "_next"})
+    firsts = obs.groupBy(key).agg(F.min(time).alias("_first"))
+    seq = paired.join(firsts, key).select(
+        key, F.col(time).alias("_t"), F.col(value).alias("_v"), "_next", "_first"
     )
     start = _ceil_hour(F.col("_t"))
     # Hours strictly before the next observation; the last one covers only itself if on the hour.
@@ -104,8 +102,8 @@ def fill_hourly(df: DataFrame, key: str, time: str, value: str) -> DataFrame:
     Present hours keep their value; a missing hour takes the value of the
     latest earlier present hour and is flagged ``filled``.
     """
-    w = Window.partitionBy(key).orderBy(time)
-    nxt = df.select(key, time, value, F.lead(time).over(w).alias("_next"))
+    numbered = with_row_index(df.select(key, time, value), key, time)
+    nxt = neighbor(numbered, key, "_rn", 1, {time: "_next"})
     end = F.coalesce(F.col("_next") - _hour(), F.col(time))
     return nxt.select(
         key,
@@ -122,8 +120,8 @@ def fill_hourly(df: DataFrame, key: str, time: str, value: str) -> DataFrame:
 
 def gaps(df: DataFrame, key: str, time: str) -> DataFrame:
     """One row per run of missing hours between consecutive times of a key."""
-    w = Window.partitionBy(key).orderBy(time)
-    pairs = df.select(key, F.col(time).alias("_t"), F.lead(time).over(w).alias("_n"))
+    numbered = with_row_index(df.select(key, time), key, time)
+    pairs = neighbor(numbered, key, "_rn", 1, {time: "_n"}).withColumnRenamed(time, "_t")
     hours = F.floor((F.unix_micros("_n") - F.unix_micros("_t")) / 3_600_000_000)
     return pairs.where(F.col("_n") > F.col("_t") + _hour()).select(
         key,

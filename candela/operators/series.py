@@ -16,28 +16,52 @@ from pyspark.sql import functions as F
 from candela.functions.timeparts import utc_date
 
 
-def with_row_index(df: DataFrame, key: str, time: str, rn: str = "_rn") -> DataFrame:
-    """Add the zero-based position of each row in its series, ordered by time.
+def _keys(key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def with_row_index(df: DataFrame, key, time: str, rn: str = "_rn", tie=()) -> DataFrame:
+    """Add the zero-based position of each row in its series, ordered by ``time``
+    (then the ``tie`` columns).
 
     Rows are counted per (key, UTC day); the cumulative counts of earlier days
     (a small table) give each day's offset, and a row number within the day
-    completes the position. ``time`` must be unique within a key.
+    completes the position. ``key`` may be one column or several.
     """
+    keys = _keys(key)
+    ties = _keys(tie) if tie else []
     day = "_rn_day"
     dated = df.withColumn(day, utc_date(time))
-    counts = dated.groupBy(key, day).agg(F.count(F.lit(1)).alias("_rn_n"))
-    w_days = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    counts = dated.groupBy(*keys, day).agg(F.count(F.lit(1)).alias("_rn_n"))
+    w_days = Window.partitionBy(*keys).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        key, day, F.coalesce(F.sum("_rn_n").over(w_days), F.lit(0)).alias("_rn_off")
+        *keys, day, F.coalesce(F.sum("_rn_n").over(w_days), F.lit(0)).alias("_rn_off")
     )
-    w_in_day = Window.partitionBy(key, day).orderBy(time)
+    w_in_day = Window.partitionBy(*keys, day).orderBy(time, *ties)
     return (
-        dated.join(offsets, [key, day])
-        .withColumn(rn, F.col("_rn_off") + F.row_number().over(w_in_day) - 1)
+        dated.join(offsets, [*keys, day])
+        .withColumn(rn, (F.col("_rn_off") + F.row_number().over(w_in_day) - 1).cast("long"))
         .drop(day, "_rn_off")
     )
 
 
+def neighbor(df: DataFrame, key, rn: str, offset: int, cols: dict[str, str]) -> DataFrame:
+    """Attach columns of the row ``offset`` positions away in the same series.
+
+    ``cols`` maps a source column to its new name; rows without such a
+    neighbour get NULLs. The equi-join on (key, position) hash-partitions by
+    the position too, so a long series spreads over every task.
+    """
+    keys = _keys(key)
+    other = df.select(
+        *[F.col(k).alias(f"_nb_{k}") for k in keys],
+        (F.col(rn) - offset).alias("_nb_rn"),
+        *[F.col(src).alias(dst) for src, dst in cols.items()],
+    )
+    cond = [df[k] == other[f"_nb_{k}"] for k in keys] + [df[rn] == other["_nb_rn"]]
+    return df.join(other, cond, "left").drop(*[f"_nb_{k}" for k in keys], "_nb_rn")
+
+
 def blocked(
     df: DataFrame,
     rn: str,

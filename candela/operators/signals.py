@@ -178,12 +178,19 @@ def code_lookup(requests: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def rsi_stretches(features: DataFrame, high: float = 70.0, low: float = 30.0) -> DataFrame:
-    """Maximal runs of consecutive rows with RSI above ``high`` or below ``low``."""
+    """Maximal runs of consecutive rows with RSI above ``high`` or below ``low``.
+
+    A run is the set of rows whose position in the series minus their
+    position among the rows of the same state is constant; both positions
+    come from per-day counts, so no task sorts a whole series.
+    """
+    from candela.operators.series import with_row_index
+
     state = F.when(F.col("rsi_14") > high, F.lit("overbought")).when(F.col("rsi_14") < low, F.lit("oversold"))
-    w_all = Window.partitionBy("asset").orderBy("timestamp")
-    tagged = features.select("asset", "timestamp", "rsi_14", state.alias("state"), F.row_number().over(w_all).alias("_i"))
-    w_state = Window.partitionBy("asset", "state").orderBy("timestamp")
-    runs = tagged.where(F.col("state").isNotNull()).withColumn("_g", F.col("_i") - F.row_number().over(w_state))
+    base = features.select("asset", "timestamp", "rsi_14", state.alias("state"))
+    numbered = with_row_index(base, "asset", "timestamp", rn="_i")
+    tagged = numbered.where(F.col("state").isNotNull())
+    runs = with_row_index(tagged, ["asset", "state"], "timestamp", rn="_j").withColumn("_g", F.col("_i") - F.col("_j"))
     return runs.groupBy("asset", "state", "_g").agg(
         F.min("timestamp").alias("start_time"),
         F.max("timestamp").alias("end_time"),

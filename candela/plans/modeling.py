@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from candela.ml import gbt
 from candela.operators import metrics, splits
+from candela.operators.series import neighbor, with_row_index
 from candela.operators import signals as sig
 from candela.operators.indicators import MODEL_FEATURES, TARGET
 from candela.plans.lake import feature_table
@@ -66,6 +67,13 @@ def materialize(spark: SparkSession, df: DataFrame, lake: Lake, name: str) -> Da
     return spark.read.parquet(path).cache()
 
 
+def shift_target(features: DataFrame, horizon: int) -> DataFrame:
+    """Replace the target by the same asset's target ``horizon`` rows later (NULL past the end)."""
+    numbered = with_row_index(features, "asset", "timestamp")
+    ahead = neighbor(numbered, "asset", "_rn", horizon, {TARGET: "_ahead"})
+    return ahead.drop(TARGET, "_rn").withColumnRenamed("_ahead", TARGET)
+
+
 def indexed_training_set(spark: SparkSession, features: DataFrame, lake: Lake, horizon: int = 0, allow_empty: bool = False):
     """Training rows with chronological index ``idx`` and, for ``horizon > 0``,
     the target moved ``horizon`` rows ahead within each asset; plus the row count.
@@ -73,8 +81,7 @@ def indexed_training_set(spark: SparkSession, features: DataFrame, lake: Lake, h
     Fitting jobs fail on an empty set; reports pass ``allow_empty``."""
     rows = features
     if horizon > 0:
-        w = Window.partitionBy("asset").orderBy("timestamp")
-        rows = rows.withColumn(TARGET, F.lead(TARGET, horizon).over(w))
+        rows = shift_target(rows, horizon)
     rows = training_rows(rows)
     indexed = materialize(spark, splits.chronological_index(rows), lake, "training")
     n = indexed.count()
@@ -282,8 +289,8 @@ def chronological_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def previous_price_rows(features: DataFrame) -> DataFrame:
     """Rows with the previous-price stand-in forecast (NULL without a previous row)."""
-    w = Window.partitionBy("asset").orderBy("timestamp")
-    return features.withColumn("predicted", F.lag(TARGET).over(w))
+    numbered = with_row_index(features, "asset", "timestamp")
+    return neighbor(numbered, "asset", "_rn", -1, {TARGET: "predicted"}).drop("_rn")
 
 
 def naive_report(spark: SparkSession, features: DataFrame, lake: Lake) -> DataFrame:

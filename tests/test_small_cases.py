@@ -229,3 +229,14 @@ def test_model_input_zero_fills_non_finite_and_absent(spark):
     row = signals.model_inputs(df).first()
     assert row["features"] == [0.0] * 7 + [0.0, 0.0, 0.0, 0.0]
     assert len(row["features"]) == 11
+
+
+def test_forecast_target_shift_and_previous_price(spark):
+    from candela.plans.modeling import previous_price_rows, shift_target
+
+    rows = [(a, t(i), float(10 * i + (a == "b"))) for a in ("a", "b") for i in range(5)]
+    df = spark.createDataFrame(rows, "asset string, timestamp timestamp, price_usd double")
+    ahead = {(r["asset"], r["timestamp"].hour): r["price_usd"] for r in shift_target(df, 2).collect()}
+    assert ahead[("a", 0)] == 20.0 and ahead[("b", 2)] == 41.0 and ahead[("a", 3)] is None
+    prev = {(r["asset"], r["timestamp"].hour): r["predicted"] for r in previous_price_rows(df).collect()}
+    assert prev[("a", 0)] is None and prev[("b", 4)] == 31.0
