@@ -8,7 +8,7 @@ proportional to the output and no series is ever materialised as one
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.functions.timeparts import utc_hour_floor
@@ -38,11 +38,16 @@ def resample_ffill(
     hour is NULL when the first observation is off the hour, a final off-grid
     observation is unused, and a NULL value carries as NULL.
     """
-    numbered = with_row_index(obs, key, time, tie=[order] if order else ())
-    paired = neighbor(numbered, key, "_rn", 1, {time: "_next"})
-    firsts = obs.groupBy(key).agg(F.min(time).alias("_first"))
-    seq = paired.join(firsts, key).select(
-        key, F.col(time).alias("_t"), F.col(value).alias("_v"), "_next", "_first"
+    # One cap series holds one row per observation (about hourly), so its
+    # length is bounded by the history span; a keyed window is cheap here.
+    tie = [F.col(order)] if order else []
+    w = Window.partitionBy(key).orderBy(F.col(time), *tie)
+    seq = obs.select(
+        key,
+        F.col(time).alias("_t"),
+        F.col(value).alias("_v"),
+        F.lead(F.col(time)).over(w).alias("_next"),
+        F.min(F.col(time)).over(Window.partitionBy(key)).alias("_first"),
     )
     start = _ceil_hour(F.col("_t"))
     # Hours strictly before the next observation; the last one covers only itself if on the hour.
