@@ -1,6 +1,6 @@
 """Cleaning the stacked raw candle layer into the typed processed layer.
 
-Order matters and follows the layer's contract: parse text, keep the last
+Order matters: parse text, keep the last
 arrival per (asset, open_time), and only then drop rows missing open, close
 or volume. A broken late copy therefore removes its key instead of letting an
 older good copy through.
