@@ -17,6 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 LAKE_ROOT_CONF = "spark.candela.lake.root"
+# Layout version of the lake folders; a new layout starts from a fresh lake
+# instead of resuming state written in an older one.
+LAKE_LAYOUT = "2"
 
 # End of market time in the landed data and the default "now" of the jobs.
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1, 0, 0, tzinfo=dt.timezone.utc)
@@ -83,7 +86,7 @@ def lake_for(spark: SparkSession, tables_dir: str) -> Lake:
     absdir = qualified(tables_dir)
     tag = hashlib.sha1(absdir.encode()).hexdigest()[:10]
     name = f"{os.path.basename(absdir.rstrip('/')) or 'tables'}-{tag}"
-    return Lake(os.path.join(shared_root(spark), "candela-lake", name))
+    return Lake(os.path.join(shared_root(spark), f"candela-lake-{LAKE_LAYOUT}", name))
 
 
 def fresh_name(prefix: str) -> str:

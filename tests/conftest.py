@@ -53,6 +53,7 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.warehouse.dir", os.path.join(work, "warehouse"))
+        .config("spark.candela.lake.root", os.path.join(work, "lake"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
