@@ -718,3 +718,28 @@ verdict AS (
 {FEATURES_CTE}
 SELECT * FROM features WHERE (SELECT ok FROM verdict)
 """
+
+HOURLY_TRADE_PRICE_GRID_SQL = f"""
+WITH {TRADES_CTE},
+bars AS (SELECT exchange_symbol, date_trunc('hour', trade_time) AS open_time,
+                arg_max(price, (trade_time, trade_id)) AS close_price, sum(qty) AS volume, count(*) AS trades
+         FROM good GROUP BY 1, 2),
+nx AS (SELECT *, coalesce(lead(open_time) OVER (PARTITION BY exchange_symbol ORDER BY open_time) - INTERVAL 1 HOUR,
+                          open_time) AS last_h FROM bars)
+SELECT exchange_symbol, h AS open_time, close_price,
+       CASE WHEN h = open_time THEN volume ELSE 0.0 END AS volume,
+       CASE WHEN h = open_time THEN trades ELSE 0 END AS trades,
+       h <> open_time AS filled
+FROM nx, LATERAL (SELECT unnest(generate_series(open_time, last_h, INTERVAL 1 HOUR)) AS h)
+"""
+
+DAILY_ASSET_RETURNS_SQL = f"""
+WITH {PROCESSED_CTE},
+d AS (SELECT asset, CAST(open_time AS DATE) AS day, arg_max_null(close_price, open_time) AS close_price
+      FROM processed GROUP BY 1, 2),
+l AS (SELECT *, lag(close_price) OVER (PARTITION BY asset ORDER BY day) AS pc,
+             lag(day) OVER (PARTITION BY asset ORDER BY day) AS pd FROM d)
+SELECT asset, day, close_price, (close_price - pc) / nullif(pc, 0) * 100 AS return_pct,
+       CAST(day - pd AS INTEGER) AS days_since
+FROM l
+"""

@@ -63,3 +63,25 @@ def bar_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     j = candles.join(reg, "exchange_symbol", "left_semi").join(bars, ["exchange_symbol", "open_time"])
     diff = F.try_divide(F.col("bar_close") - F.col("candle_close"), F.col("candle_close")) * 100
     return j.select("exchange_symbol", "open_time", "candle_close", "bar_close", diff.alias("close_diff_pct"))
+
+
+def hourly_trade_price_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-free hourly closes per traded pair, from its first to its last traded hour.
+
+    Hours without a trade carry the close of the latest earlier traded hour and
+    are flagged ``filled``; volume and trade count are 0 there.
+    """
+    from candela.operators import align
+
+    bars = hourly_bars_from_trades(spark, tables_dir)
+    grid = align.fill_hourly(bars.select("exchange_symbol", "open_time", "close_price"), "exchange_symbol", "open_time", "close_price")
+    counts = bars.select("exchange_symbol", "open_time", "volume", "trades")
+    j = grid.join(counts, ["exchange_symbol", "open_time"], "left")
+    return j.select(
+        "exchange_symbol",
+        "open_time",
+        "close_price",
+        F.coalesce("volume", F.lit(0.0)).alias("volume"),
+        F.coalesce("trades", F.lit(0)).cast("long").alias("trades"),
+        "filled",
+    )
