@@ -240,3 +240,28 @@ def test_forecast_target_shift_and_previous_price(spark):
     assert ahead[("a", 0)] == 20.0 and ahead[("b", 2)] == 41.0 and ahead[("a", 3)] is None
     prev = {(r["asset"], r["timestamp"].hour): r["predicted"] for r in previous_price_rows(df).collect()}
     assert prev[("a", 0)] is None and prev[("b", 4)] == 31.0
+
+
+def test_serving_without_a_model_falls_back_for_every_asset(spark):
+    from candela.plans.modeling import serve
+
+    rows = [(a, t(i), float(10 + i), 1.0, 0, 3.0) for a in ("x", "y") for i in range(3)]
+    df = spark.createDataFrame(
+        rows, "asset string, timestamp timestamp, price_usd double, market_cap double, crypto_encoded int, volatility_30d double"
+    )
+    got = serve(spark, df, None).collect()
+    assert sorted(r["coin"] for r in got) == ["X", "Y"]
+    for r in got:
+        assert r["prediction"] == "no_data" and r["risk_level"] == "unknown"
+        assert r["trend_data"] == [50.0] * 7
+        assert (r["probability"], r["current_price"], r["predicted_price"], r["variation_pct"], r["market_cap"], r["confidence"]) == (0.0,) * 6
+
+
+def test_zero_price_gives_the_fallback_row(spark):
+    scored = spark.createDataFrame(
+        [("z", t(0), 0.0, 5.0, 1.0, 9.0)],
+        "asset string, timestamp timestamp, price_usd double, predicted_price double, market_cap double, volatility_30d double",
+    )
+    trends = spark.createDataFrame([("z", [0.0] * 7)], "asset string, trend array<double>")
+    r = signals.signal_fields(scored, trends).first()
+    assert r["prediction"] == "no_data" and r["trend_data"] == [50.0] * 7 and r["market_cap"] == 0.0
