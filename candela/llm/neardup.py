@@ -6,10 +6,12 @@ in both than can be spoilt; it is enough to index some of each set's segments.
 
 * The number of segments follows the size band of a set. A set close to the
   upper end of its band is also indexed in the next one.
-* Small sets index one segment with all its one-deletion neighbours in place
-  of two plain segments where that is cheaper for the band.
-* Of the other segments a set indexes the largest, as many as can be spoilt
-  and one more. Both sets rank by content alone, so they agree on one.
+* Bands in which at most one shingle can differ take a single segment with all
+  its one-deletion neighbours: as cheap as plain segments there, and far fewer
+  chance meetings.
+* In larger bands a set spends its entries on its largest segments, which meet
+  least by chance: as many as can be spoilt and one more. Segments are ranked
+  by their content alone, so two similar sets agree on one.
 
 Sets that share an index entry are compared exactly. Equal sets are joined
 beforehand, so copies cost nothing here.
@@ -22,11 +24,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candela.llm.components import components
-from candela.llm.texts import map_texts, starts, stored
+from candela.llm.texts import chunks, map_texts, starts, stored
 from candela.sources.tables import read_table
 
 WORDS = 5
@@ -38,8 +40,6 @@ PER_SEGMENT = 3.5
 SMALL = 12
 REMEMBERED = 1_000_000
 
-_hashes: dict[bytes, int] = {}
-
 
 class _Words(dict):
     def __missing__(self, word: bytes) -> int:
@@ -121,3 +121,98 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
         return False
     shared = len(a) + len(b) - len(np.union1d(a, b))
     return 100 * shared >= ALIKE * (len(a) + len(b) - shared)
+
+
+def _entries(docs: DataFrame) -> DataFrame:
+    """(entry, set_id) of every set; a task indexes equal sets once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            texts = [t or b"" for t in batch.column(0).to_pylist()]
+            for part in chunks(texts):
+                codes, ids = [], []
+                for own in shingle_sets(texts[part]):
+                    name = set_name(own)
+                    if len(own) and name not in seen:
+                        seen.add(name)
+                        codes.append(index_entries(own))
+                        ids.append(np.full(len(codes[-1]), name, np.int64))
+                if codes:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(codes).view(np.int64)), pa.array(np.concatenate(ids))], names=["entry", "set_id"])
+
+    return docs.select(F.col("text").cast("binary")).mapInArrow(run, "entry long, set_id long")
+
+
+def set_name(own: np.ndarray) -> int:
+    return xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63)
+
+
+def _sets(docs: DataFrame) -> DataFrame:
+    def measure(kept: pa.RecordBatch, texts: list[bytes]) -> pa.RecordBatch:
+        sets = shingle_sets(texts)
+        names = [set_name(own) if len(own) else None for own in sets]
+        return pa.RecordBatch.from_arrays(
+            [kept.column(0), pa.array([len(own) for own in sets], pa.int64()), pa.array(names, pa.int64())], names=["doc_id", "n_shingles", "set_id"]
+        )
+
+    return map_texts(docs, measure, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long")
+
+
+def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those pairs (a, b) whose texts are similar."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = batch.column(2).to_pylist(), batch.column(3).to_pylist()
+            for part in chunks([a + b for a, b in zip(left, right)]):
+                sets = zip(shingle_sets(left[part]), shingle_sets(right[part]))
+                rows = batch.select([0, 1]).slice(part.start, part.stop - part.start)
+                yield rows.filter(pa.array([similar(a, b) for a, b in sets], pa.bool_()))
+
+    a = texts.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("text").alias("text_a"))
+    b = texts.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("text").alias("text_b"))
+    sizes = texts.select("set_id", "n")
+    near = pairs.join(sizes.toDF("a", "s_a"), "a").join(sizes.toDF("b", "s_b"), "b")
+    near = near.where(100 * F.least("s_a", "s_b") >= ALIKE * F.greatest("s_a", "s_b")).select("a", "b")
+    return near.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and component_id of every row.
+
+    Documents link when they share at least 80 percent of the union of their
+    shingles; component_id is the smallest doc_id that links lead to. A text
+    without words has no shingles and its own doc_id. Rows that repeat a
+    doc_id or a text are members of one component.
+    """
+    sets = stored(_sets(docs))
+    first = F.min("set_id").over(Window.partitionBy("entry"))
+    # Every set that shares an entry, next to the smallest set under that entry.
+    shared = stored(_entries(docs).withColumn("first", first).where("set_id != first").distinct())
+    wanted = shared.select("set_id").union(shared.select("first")).distinct()
+    one = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")).join(wanted, "set_id")
+    texts = stored(docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(one, "doc_id").select("set_id", "n", "text"))
+    links = stored(_linked(shared.select(F.col("set_id").alias("a"), F.col("first").alias("b")).distinct(), texts))
+    # Sets that meet under an entry but are in different components so far have yet to be compared.
+    label = components(links)
+    member = shared.join(label, shared["set_id"] == label["node"], "left").select("entry", "set_id", F.coalesce("component", "set_id").alias("component"))
+    split = member.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("entry")
+    unsettled = stored(member.join(split, "entry"))
+    pairs = unsettled.toDF("entry", "a", "in_a").join(unsettled.toDF("entry", "b", "in_b"), "entry").where("a < b and in_a != in_b").select("a", "b").distinct()
+    label = components(links.union(_linked(pairs, texts)))
+    member = sets.join(label, sets["set_id"] == label["node"], "left").withColumn("component", F.coalesce("component", "set_id"))
+    member = stored(member.select("doc_id", "n_shingles", "component"))
+    least = member.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return member.join(least, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def keep_one(docs: DataFrame) -> DataFrame:
+    """One document of each component, the one with the smallest doc_id, with all its columns."""
+    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingles and component of near duplicates for every document."""
+    return near_duplicates(read_table(spark, folder, "documents"))
