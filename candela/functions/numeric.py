@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Epoch milliseconds that fit a Spark timestamp (years 0001-9999).
 _MIN_MS = -62135596800000
@@ -25,9 +25,10 @@ def _col(c) -> Column:
 
 
 def parse_decimal(c) -> Column:
-    """Text to double; anything that is not a plain decimal becomes NULL."""
+    """Text to double; anything that is not a plain decimal, or too large for a double, becomes NULL."""
     text = F.trim(_col(c).cast("string"))
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    value = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def epoch_ms_to_timestamp(c) -> Column:

@@ -1,7 +1,7 @@
 """Data checks on the processed candle layer.
 
-``validate`` gives one ``(check, passed)`` row per check and the verdict is
-their conjunction. All counts come from one plan of three nested
+``validate`` gives one ``(check, passed)`` row per check and one for the
+verdict, their conjunction. All counts come from one plan of three nested
 aggregations (per key, per asset, whole table), each much smaller than the
 last, so the checks cost one scan and one shuffle of the fact table.
 
@@ -13,6 +13,8 @@ A NULL or NaN operand fails a rule (Spark's ``NaN > 0`` is true and
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +55,7 @@ def validate(
     max_std: float = MAX_STD,
     fresh_days: int = FRESH_DAYS,
 ) -> DataFrame:
-    """The twenty checks as ``(check, passed)`` rows."""
+    """The twenty checks as ``(check, passed)`` rows, then the row ``verdict``: whether all of them passed."""
     cols = set(processed.columns)
     has = {c: c in cols for c in REQUIRED_COLUMNS}
 
@@ -103,16 +105,18 @@ def validate(
         "asset_count": (F.col("assets") == expected_assets) & F.lit(has["asset"]),
         "balance": F.coalesce(F.col("std") < max_std, F.lit(False)) & F.lit(has["asset"]),
     }
+    results = {name: F.coalesce(results[name], F.lit(False)) for name in CHECK_ORDER}
+    results["verdict"] = reduce(and_, results.values())
     rows = F.array(
         *[
-            F.struct(F.lit(i).alias("seq"), F.lit(name).alias("check"), F.coalesce(results[name], F.lit(False)).alias("passed"))
-            for i, name in enumerate(CHECK_ORDER)
+            F.struct(F.lit(i).alias("seq"), F.lit(name).alias("check"), passed.alias("passed"))
+            for i, (name, passed) in enumerate(results.items())
         ]
     )
     return total.select(F.inline(rows)).drop("seq")
 
 
 def verdict(report: DataFrame) -> bool:
-    """True when every check passed (one small action over the 20-row report)."""
-    row = report.agg(F.bool_and("passed").alias("ok"), F.count(F.lit(1)).alias("n")).first()
-    return bool(row["ok"]) and row["n"] > 0
+    """The verdict of a validation report; an empty report has none and fails."""
+    row = report.where(F.col("check") == "verdict").first()
+    return row is not None and row["passed"]

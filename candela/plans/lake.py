@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candela.operators import clean as clean_ops
@@ -93,12 +93,7 @@ def build_features(spark: SparkSession, tables_dir: str, run_time=DEFAULT_AS_OF)
 
 
 def write_features(features: DataFrame, lake: Lake) -> None:
-    (
-        features.repartitionByRange("asset", "timestamp")
-        .sortWithinPartitions("asset", "timestamp")
-        .write.mode("overwrite")
-        .parquet(lake.features)
-    )
+    features.write.mode("overwrite").parquet(lake.features)
 
 
 # --- ingest --------------------------------------------------------------------------
@@ -125,13 +120,15 @@ def ingest_rows(
 
     candles = registry_candles(pages, registry)
     sizes = candles.groupBy("page_id", "fetched_at").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "page_id",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("fetched_at", "page_id").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_off"),
-    )
+    sizes = sizes.withColumn("_hour", F.date_trunc("hour", "fetched_at"))
+
+    def before(window) -> Column:
+        return F.coalesce(F.sum("_n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    # Only the sums per hour are put in one global order.
+    hours = sizes.groupBy("_hour").agg(F.sum("_n").alias("_n")).select("_hour", before(Window.orderBy("_hour")).alias("_base"))
+    within = sizes.select("page_id", "_hour", before(Window.partitionBy("_hour").orderBy("fetched_at", "page_id")).alias("_off"))
+    offsets = within.join(hours, "_hour").select("page_id", (F.col("_base") + F.col("_off")).alias("_off"))
     candles = candles.join(offsets, "page_id").withColumn("_arrival", F.col("_off") + F.col("position")).drop("_off")
     candles = trailing_window(candles, as_of, days)
     aligned = align.attach_grid(candles, cap_grid(payloads), "aggregator_id", "aggregator_id")
@@ -193,7 +190,7 @@ def ingest_raw_layer(
     staged = lake.path("staging", name)
     rows.write.mode("overwrite").parquet(staged)
     ingested = spark.read.parquet(staged)
-    when = run_time or as_of
+    when = _arrival_after(read_table(spark, tables_dir, "raw_candles"), run_time or as_of)
     source = f"raw/{name}.parquet"
     as_raw_rows(ingested, source, when).write.mode("overwrite").parquet(lake.path("raw", f"{name}.parquet"))
     coverage_summary(ingested).write.mode("overwrite").parquet(lake.path("reports", name, "coverage"))

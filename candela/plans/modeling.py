@@ -19,12 +19,15 @@ from candela.operators import metrics, splits
 from candela.operators.series import neighbor, with_row_index
 from candela.operators import signals as sig
 from candela.operators.indicators import MODEL_FEATURES, TARGET
-from candela.plans.lake import feature_table
+from candela.plans.lake import feature_snapshot, feature_table
 from candela.plans.workspace import DEFAULT_AS_OF, Lake, fresh_name, lake_for
 
 log = logging.getLogger(__name__)
 
 REPORT_COLUMNS = ["scope", "fold", "asset", "rows", "mae", "rmse", "r2"]
+#: Name under which training saves its models.
+TRAINING = "train_price_model"
+ROWS_PER_TASK = 50_000
 FOLD_COLUMNS = ["fold", "train_rows", "test_rows", "mae", "rmse", "r2"]
 
 
@@ -87,6 +90,13 @@ def indexed_training_set(spark: SparkSession, features: DataFrame, lake: Lake, h
     n = indexed.count()
     if n == 0 and not allow_empty:
         raise ValueError("no training rows: the feature table is empty or lacks the target")
+    # Fits run a few short jobs per tree, so partitions should not be smaller than worth a task.
+    parts = n // ROWS_PER_TASK + 1
+    if indexed.rdd.getNumPartitions() > parts:
+        small = indexed.coalesce(parts).cache()
+        small.count()
+        indexed.unpersist()
+        indexed = small
     return indexed, n
 
 
@@ -149,7 +159,7 @@ def train_model(
     _log_summary(features)
     indexed, n = indexed_training_set(spark, features, lake)
     scores, final = cross_validate(spark, indexed, n, p, with_final=True)
-    gbt.save(final, lake.models, _version(run_time))
+    gbt.save(final, lake.models, _version(run_time), TRAINING)
     _log_importances(spark, final)
     out = lake.path("reports", "train_folds")
     scores.write.mode("overwrite").parquet(out)
@@ -160,22 +170,20 @@ def train_model(
 def train_price_model(spark: SparkSession, tables_dir: str, run_time=DEFAULT_AS_OF) -> DataFrame:
     """Five expanding time-ordered folds of the boosted-tree price model; saves the final fit."""
     lake = lake_for(spark, tables_dir)
-    return train_model(spark, feature_table(spark, tables_dir), lake, run_time=run_time)
+    return train_model(spark, feature_snapshot(spark, tables_dir), lake, run_time=run_time)
 
 
-def ensure_model(spark: SparkSession, tables_dir: str, required: bool = True):
-    """The active model of the input folder's lake, fitted with the training protocol if absent.
+def ensure_model(spark: SparkSession, tables_dir: str, job: str | None = None):
+    """The active model of the input folder's lake (or the last one saved by ``job``) for reports.
 
-    Without training rows there is no model: an error when ``required``, else None.
+    A lake without one gets a model by the training settings first.
     """
     lake = lake_for(spark, tables_dir)
-    model = gbt.load(spark, lake.models)
+    model = gbt.load(spark, lake.models, job)
     if model is None:
-        indexed, n = indexed_training_set(spark, feature_table(spark, tables_dir), lake, allow_empty=not required)
-        if n == 0:
-            return None
+        indexed, _ = indexed_training_set(spark, feature_snapshot(spark, tables_dir), lake)
         model = gbt.fit(indexed, gbt.TRAIN_PARAMS)
-        gbt.save(model, lake.models, _version(DEFAULT_AS_OF))
+        gbt.save(model, lake.models, _version(DEFAULT_AS_OF), TRAINING)
         indexed.unpersist()
     return model
 
@@ -210,7 +218,7 @@ def tune_model(
 
 def tune_and_retrain(spark: SparkSession, tables_dir: str, run_time=DEFAULT_AS_OF) -> DataFrame:
     """Choose the tree count by early stopping per fold and retrain on all rows."""
-    return tune_model(spark, feature_table(spark, tables_dir), lake_for(spark, tables_dir), run_time=run_time)
+    return tune_model(spark, feature_snapshot(spark, tables_dir), lake_for(spark, tables_dir), run_time=run_time)
 
 
 def evaluate(spark: SparkSession, features: DataFrame, lake: Lake, model) -> DataFrame:
@@ -338,8 +346,8 @@ def training_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The saved model's named feature importances, descending."""
-    return gbt.importances(ensure_model(spark, tables_dir), spark)
+    """Named feature importances of the model that training saved last, descending."""
+    return gbt.importances(ensure_model(spark, tables_dir, TRAINING), spark)
 
 
 def score_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -391,11 +399,9 @@ def serve(spark: SparkSession, features: DataFrame, model) -> DataFrame:
 
 def serve_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signals from the active model for every asset, written as one signal table."""
-    from candela.plans.lake import feature_snapshot
-
     lake = lake_for(spark, tables_dir)
     features = feature_snapshot(spark, tables_dir)
-    model = ensure_model(spark, tables_dir, required=False)
+    model = gbt.load(spark, lake.models)
     signals_df = serve(spark, features, model)
     out = lake.path("signals")
     signals_df.write.mode("overwrite").parquet(out)
@@ -410,7 +416,7 @@ def request_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = feature_snapshot(spark, tables_dir)
     latest = sig.latest_rows(features, ("price_usd", "crypto_encoded"))
     resolved = sig.resolve_requests(read_table(spark, tables_dir, "user_requests"), latest)
-    served = serve(spark, features, ensure_model(spark, tables_dir, required=False)).drop("coin")
+    served = serve(spark, features, gbt.load(spark, lake_for(spark, tables_dir).models)).drop("coin")
     j = resolved.join(served, "asset", "left")
     ok = F.col("status") == "ok"
     cols = [F.col("coin")] + [

@@ -169,8 +169,8 @@ s AS (
          count(*) FILTER (WHERE NOT coalesce(high_price >= low_price AND NOT isnan(high_price) AND NOT isnan(low_price), false)) AS bad_hl,
          max(open_time) AS last
   FROM processed),
-a AS (SELECT count(*) AS assets, stddev_samp(n) AS sd FROM per_asset)
-SELECT * FROM (VALUES
+a AS (SELECT count(*) AS assets, stddev_samp(n) AS sd FROM per_asset),
+checks AS (SELECT * FROM (VALUES
   ('not_empty', (SELECT rows > 0 FROM s)),
   ('unique_key', (SELECT dups = 0 FROM s)),
   ('has_asset', true), ('has_open_time', true), ('has_open_price', true), ('has_high_price', true),
@@ -185,7 +185,8 @@ SELECT * FROM (VALUES
   ('fresh', (SELECT coalesce(last > TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 7 DAY, false) FROM s)),
   ('asset_count', (SELECT assets = 5 FROM a)),
   ('balance', (SELECT coalesce(sd < 100, false) FROM a))
-) AS t("check", passed)
+) AS t("check", passed))
+SELECT "check", passed FROM checks UNION ALL SELECT 'verdict', bool_and(passed) FROM checks
 """
 
 # --- payloads ------------------------------------------------------------------------

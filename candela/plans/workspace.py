@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -31,6 +32,10 @@ def shared_root(spark: SparkSession) -> str:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # One machine: a folder of its own serves the whole session.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="candela-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"set {LAKE_ROOT_CONF} or spark.checkpoint.dir to a shared folder for the lake"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from candela.functions.numeric import epoch_ms_to_timestamp
 
-_INTEGER = r"^-?[0-9]+$"
+_INTEGER = r"^-?[0-9]+\z"
 
 
 def _field(arr, i: int):
@@ -27,23 +27,25 @@ def _int_field(arr, i: int):
 
 
 def _elements(payload):
-    """The payload's top-level elements as raw JSON text; NULL if not a JSON array."""
-    return F.from_json(payload, "array<string>", {"mode": "PERMISSIVE"})
+    """The payload's top-level elements as raw JSON text; NULL if not a JSON array.
+
+    The parser ignores what follows a complete value. As a field with another
+    field behind it, the payload has to be valid to its end.
+    """
+    whole = F.from_json(F.concat(F.lit('{"page":'), payload, F.lit(',"end":1}')), "page array<string>, end int")
+    return F.when(whole["end"] == 1, whole["page"])
 
 
 def decode_candle_pages(pages: DataFrame) -> DataFrame:
     """One typed-text row per candle element of every valid page.
 
-    Empty or invalid payloads give no rows and never fail the job. A short
+    Empty or invalid payloads, and arrays of other things than arrays, give no rows and never fail the job. A short
     element or a non-integer time gives NULL in the affected columns. No
     deduplication happens here.
     """
-    elems = pages.select(
-        "page_id",
-        "exchange_symbol",
-        "fetched_at",
-        F.posexplode(_elements(F.col("payload"))).alias("position", "element"),
-    )
+    arrays = pages.withColumn("_elements", _elements(F.col("payload")))
+    arrays = arrays.where(F.forall("_elements", lambda e: e.startswith("[")))
+    elems = arrays.select("page_id", "exchange_symbol", "fetched_at", F.posexplode("_elements").alias("position", "element"))
     fields = F.from_json(F.col("element"), "array<string>", {"mode": "PERMISSIVE"})
     return elems.select(
         "page_id",

@@ -137,7 +137,7 @@ def test_null_high_fails_high_low_and_one_asset_fails_balance(spark):
                  as_of=now, expected_assets=1)
     assert res["high_ge_low"] is False
     assert res["balance"] is False and res["asset_count"] is True and res["unique_key"] is True
-    assert len(res) == 20
+    assert len(res) == 21 and res["verdict"] is False
 
 
 def test_freshness_boundary(spark):
@@ -155,7 +155,7 @@ def test_nan_fails_rules_and_missing_column_fails_its_checks(spark):
     df = spark.createDataFrame([("A", t(0), 1.0)], "asset string, open_time timestamp, close_price double")
     res = {r["check"]: r["passed"] for r in quality.validate(df, as_of=now, expected_assets=1).collect()}
     assert res["has_volume"] is False and res["not_null_volume"] is False and res["volume_non_negative"] is False
-    assert res["has_close_price"] is True and len(res) == 20
+    assert res["has_close_price"] is True and len(res) == 21
 
 
 def test_fold_ranges_and_holdout():
@@ -265,3 +265,28 @@ def test_zero_price_gives_the_fallback_row(spark):
     trends = spark.createDataFrame([("z", [0.0] * 7)], "asset string, trend array<double>")
     r = signals.signal_fields(scored, trends).first()
     assert r["prediction"] == "no_data" and r["trend_data"] == [50.0] * 7 and r["market_cap"] == 0.0
+
+
+def test_numbers_need_the_whole_text_and_a_finite_value(spark):
+    from candela.functions.numeric import parse_decimal
+
+    df = spark.createDataFrame([(x,) for x in ["1.5", " 2 ", "1e999", "-1e999", "1\n", "1d"]], "x string")
+    assert [r[0] for r in df.select(parse_decimal("x")).collect()] == [1.5, 2.0, None, None, None, None]
+
+
+def test_page_payloads_must_be_valid_to_the_end(spark):
+    from candela.sources.pages import decode_candle_pages, page_status
+
+    payloads = ["[1,2]", '[[1,"2"]] junk', '[[1,"2"]]', "[]", "[[1,"]
+    pages = spark.createDataFrame([(i, "AUSD", t(0), p) for i, p in enumerate(payloads)], "page_id long, exchange_symbol string, fetched_at timestamp, payload string")
+    assert [(r["page_id"], r["open_price"]) for r in decode_candle_pages(pages).collect()] == [(2, "2")]
+    registry = spark.createDataFrame([("AUSD",)], "exchange_symbol string")
+    reasons = {r["page_id"]: r["reason"] for r in page_status(pages, registry).collect()}
+    assert reasons == {0: None, 1: "invalid_json", 2: None, 3: "empty", 4: "invalid_json"}
+
+
+def test_the_verdict_needs_every_check(spark):
+    now = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    good = [(a, t(i), 1.0, 2.0, 1.0, 1.0, 1.0, t(1), None) for a in "ab" for i in range(2)]
+    assert checks(spark, good, as_of=now, expected_assets=2)["verdict"] is True
+    assert checks(spark, good, as_of=now, expected_assets=3)["verdict"] is False
