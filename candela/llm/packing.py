@@ -26,6 +26,7 @@ SEQUENCE = 4096
 END = 1
 #: Distinct words whose ids a task remembers before it starts afresh.
 REMEMBERED = 1_000_000
+MARKS = b".,;:!?#*$%&|)"
 #: Rows that one task ranks.
 RANKED = 1_000_000
 
@@ -38,11 +39,25 @@ def default_tokenizer() -> str:
 
 
 def _word_ids(words: set[bytes], tokenizer, seen: dict[bytes, bytes]) -> None:
-    """Add the ids of words; the tokenizer drops blanks and never joins words across them."""
-    new = [w for w in words if w not in seen]
-    if len(seen) + len(new) > REMEMBERED:
+    """Add the ids of words; the tokenizer drops blanks and never joins words across them.
+
+    Nor does it join a letter or digit with a mark behind it, so words that
+    differ only in such marks at their end are coded once.
+    """
+    new = {w: _parts(w) for w in words if w not in seen}
+    if len(seen) + 2 * len(new) > REMEMBERED:
         seen.clear()
-        new = list(words)
+        new = {w: _parts(w) for w in words}
+    _code({part for parts in new.values() for part in parts if part not in seen}, tokenizer, seen)
+    seen.update((w, seen[parts[0]] + seen[parts[1]]) for w, parts in new.items() if len(parts) == 2)
+
+
+def _parts(word: bytes) -> tuple[bytes, ...]:
+    stem = word.rstrip(MARKS)
+    return (stem, word[len(stem) :]) if stem[-1:].isalnum() and len(stem) < len(word) else (word,)
+
+
+def _code(new: set[bytes], tokenizer, seen: dict[bytes, bytes]) -> None:
     coded = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
     seen.update((w, np.array(c.ids, np.uint32).tobytes()) for w, c in zip(new, coded))
 
