@@ -123,3 +123,27 @@ def daily_candles(processed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("hours"),
         F.max_by("market_cap", "open_time").alias("market_cap"),
     )
+
+
+def return_correlations(candles: DataFrame) -> DataFrame:
+    """Correlation of hourly returns over the common hours of every two assets.
+
+    A return needs a candle exactly one hour earlier with a close other than
+    0. The correlation is NULL with fewer than two common hours or when one
+    side's returns there are all equal. The result has a row for every pair of
+    names, so its size is the square of the number of assets, not of the rows.
+    """
+    close = candles.select("asset", "open_time", "close_price")
+    earlier = close.select("asset", (F.col("open_time") + F.expr("interval 1 hour")).alias("open_time"), F.col("close_price").alias("_before"))
+    returns = close.join(earlier.where("_before != 0"), ["asset", "open_time"])
+    returns = returns.select("asset", "open_time", (F.col("close_price") / F.col("_before") - 1).alias("_return"))
+    a, b = returns.toDF("asset_a", "open_time", "_a"), returns.toDF("asset_b", "open_time", "_b")
+    varied = (F.min("_a") < F.max("_a")) & (F.min("_b") < F.max("_b"))
+    common = a.join(b, "open_time").where("asset_a < asset_b").groupBy("asset_a", "asset_b").agg(
+        F.count(F.lit(1)).alias("_hours"), F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("_a", "_b")))).alias("correlation")
+    )
+    names = candles.select("asset").distinct()
+    pairs = names.toDF("asset_a").join(names.toDF("asset_b"), F.col("asset_a") < F.col("asset_b"))
+    return pairs.join(common, ["asset_a", "asset_b"], "left").select(
+        "asset_a", "asset_b", F.coalesce("_hours", F.lit(0)).cast("long").alias("common_hours"), "correlation"
+    )

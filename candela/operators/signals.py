@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candela.functions import rules
 from candela.functions.numeric import finite_or_zero
 from candela.operators.indicators import MODEL_FEATURES
+from candela.operators.series import with_row_index
 
 TREND_POINTS = 7
 FALLBACK_TREND = 50.0
@@ -184,8 +185,6 @@ def rsi_stretches(features: DataFrame, high: float = 70.0, low: float = 30.0) ->
     position among the rows of the same state is constant; both positions
     come from per-day counts, so no task sorts a whole series.
     """
-    from candela.operators.series import with_row_index
-
     state = F.when(F.col("rsi_14") > high, F.lit("overbought")).when(F.col("rsi_14") < low, F.lit("oversold"))
     base = features.select("asset", "timestamp", "rsi_14", state.alias("state"))
     numbered = with_row_index(base, "asset", "timestamp", rn="_i")
@@ -215,3 +214,23 @@ def top_movers(features: DataFrame, n: int = 10) -> DataFrame:
     up = rank_top(latest, n, [F.desc("change_24h_pct"), F.asc("asset")]).withColumn("direction", F.lit("gainers"))
     down = rank_top(latest, n, [F.asc("change_24h_pct"), F.asc("asset")]).withColumn("direction", F.lit("losers"))
     return up.unionByName(down).select("direction", "rank", "asset", "timestamp", "change_24h_pct")
+
+
+def volatility_regimes(features: DataFrame, quantile: float = 0.9) -> DataFrame:
+    """Stretches of rows whose 30-day volatility is above the asset's own quantile.
+
+    The quantile is exact, over the asset's whole history. Missing hours don't
+    end a stretch, rows without a volatility do. ``ongoing`` marks a stretch
+    that holds the asset's newest row.
+    """
+    limits = features.groupBy("asset").agg(
+        F.percentile("volatility_30d", F.lit(quantile)).alias("threshold"), F.max("timestamp").alias("_newest")
+    )
+    numbered = with_row_index(features.select("asset", "timestamp", "volatility_30d"), "asset", "timestamp", "_row")
+    high = numbered.join(limits, "asset").where(F.col("volatility_30d") > F.col("threshold") * (1 + 1e-9))
+    # Positions among all rows and among high rows differ by a constant within a stretch.
+    runs = with_row_index(high, "asset", "timestamp", "_high").withColumn("_run", F.col("_row") - F.col("_high"))
+    return runs.groupBy("asset", "_run", "threshold", "_newest").agg(
+        F.min("timestamp").alias("start_time"), F.max("timestamp").alias("end_time"),
+        F.count(F.lit(1)).alias("rows"), F.max("volatility_30d").alias("peak_volatility"),
+    ).select("asset", "start_time", "end_time", "rows", "threshold", "peak_volatility", (F.col("end_time") == F.col("_newest")).alias("ongoing"))

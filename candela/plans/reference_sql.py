@@ -744,3 +744,45 @@ SELECT asset, day, close_price, (close_price - pc) / nullif(pc, 0) * 100 AS retu
        CAST(day - pd AS INTEGER) AS days_since
 FROM l
 """
+
+CROSS_VENUE_PRICE_SPREAD_SQL = f"""
+WITH {TRADES_CTE},
+bars AS (SELECT exchange_symbol, date_trunc('hour', trade_time) AS open_time, arg_max(price, (trade_time, trade_id)) AS close_price
+         FROM good GROUP BY 1, 2),
+rates AS (SELECT DISTINCT ON (quote_currency, hour) * FROM fx_rates
+          WHERE usd_rate > 0 AND isfinite(usd_rate) ORDER BY quote_currency, hour, published_at DESC, rate_id DESC)
+SELECT r.asset, u.open_time, c.currency AS quote_currency, u.close_price AS usd_close, q.close_price AS quote_close,
+       f.usd_rate, q.close_price * f.usd_rate AS converted_close, q.close_price * f.usd_rate - u.close_price AS spread,
+       (q.close_price * f.usd_rate - u.close_price) / u.close_price * 100 AS spread_pct
+FROM asset_registry r
+JOIN (VALUES ('EUR'), ('GBP'), ('CHF')) c(currency) ON r.exchange_symbol LIKE '%USD'
+JOIN bars u ON u.exchange_symbol = r.exchange_symbol
+JOIN bars q ON q.exchange_symbol = left(r.exchange_symbol, length(r.exchange_symbol) - 3) || c.currency AND q.open_time = u.open_time
+LEFT JOIN rates f ON f.quote_currency = c.currency AND f.hour = u.open_time
+"""
+
+ASSET_RETURN_CORRELATIONS_SQL = f"""
+WITH {PROCESSED_CTE},
+r AS (SELECT a.asset, a.open_time, a.close_price / b.close_price - 1 AS ret
+      FROM processed a JOIN processed b ON a.asset = b.asset AND a.open_time = b.open_time + INTERVAL 1 HOUR
+      WHERE b.close_price <> 0),
+names AS (SELECT DISTINCT asset FROM processed),
+s AS (SELECT x.asset AS asset_a, y.asset AS asset_b, count(*) AS n,
+             CASE WHEN min(x.ret) < max(x.ret) AND min(y.ret) < max(y.ret) THEN corr(x.ret, y.ret) END AS c
+      FROM r x JOIN r y ON x.open_time = y.open_time AND x.asset < y.asset GROUP BY 1, 2)
+SELECT a.asset AS asset_a, b.asset AS asset_b, coalesce(s.n, 0) AS common_hours, s.c AS correlation
+FROM names a JOIN names b ON a.asset < b.asset LEFT JOIN s ON s.asset_a = a.asset AND s.asset_b = b.asset
+"""
+
+ASSET_VOLATILITY_REGIMES_SQL = f"""
+WITH {PROCESSED_CTE}, {FEATURES_CTE},
+t AS (SELECT asset, quantile_cont(volatility_30d, 0.9) AS threshold, max(timestamp) AS newest FROM features GROUP BY asset),
+s AS (SELECT f.asset, f.timestamp, f.volatility_30d, t.threshold, t.newest,
+             coalesce(f.volatility_30d > t.threshold * (1 + 1e-9), false) AS high,
+             row_number() OVER (PARTITION BY f.asset ORDER BY f.timestamp) AS i
+      FROM features f JOIN t ON f.asset = t.asset),
+g AS (SELECT *, i - row_number() OVER (PARTITION BY asset ORDER BY timestamp) AS run FROM s WHERE high)
+SELECT asset, min(timestamp) AS start_time, max(timestamp) AS end_time, count(*) AS rows, any_value(threshold) AS threshold,
+       max(volatility_30d) AS peak_volatility, max(timestamp) = any_value(newest) AS ongoing
+FROM g GROUP BY asset, run
+"""

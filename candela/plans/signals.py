@@ -75,3 +75,8 @@ def previous_price_signals(features: DataFrame) -> DataFrame:
 def naive_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signal rules applied to the previous-price stand-in forecast."""
     return previous_price_signals(feature_snapshot(spark, tables_dir)).drop("asset")
+
+
+def asset_volatility_regimes(spark: SparkSession, tables_dir: str, quantile: float = 0.9) -> DataFrame:
+    """Periods of unusually high 30-day volatility per asset."""
+    return ops.volatility_regimes(feature_snapshot(spark, tables_dir), quantile)

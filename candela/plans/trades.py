@@ -85,3 +85,9 @@ def hourly_trade_price_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("trades", F.lit(0)).cast("long").alias("trades"),
         "filled",
     )
+
+
+def cross_venue_price_spread(spark: SparkSession, tables_dir: str, currencies: tuple[str, ...] = ("EUR", "GBP", "CHF")) -> DataFrame:
+    """Hourly price differences between an asset's USD pair and its pairs in other currencies."""
+    registry, rates = read_table(spark, tables_dir, "asset_registry"), read_table(spark, tables_dir, "fx_rates")
+    return ops.currency_spreads(hourly_bars_from_trades(spark, tables_dir), registry, rates, currencies)

@@ -17,6 +17,7 @@ TABLES = [
     "market_snapshots",
     "trades",
     "user_requests",
+    "fx_rates",
 ]
 
 
