@@ -2,7 +2,8 @@
 
 A passage of LENGTH bytes is tied to an anchor: of its runs of SEED bytes, the
 one with the smallest hash. Equal passages have equal anchors, so only the
-surroundings of anchors that several documents share are compared. These are
+surroundings of anchors that several documents share are compared. Whole copies
+and stretches known from a smaller document are settled before. The rest is
 dealt out by anchor, and each task builds an enhanced suffix array over its
 share. Suffixes in one interval of common prefixes of LENGTH bytes or more are
 all occurrences of one repeat; all but those in its first document go.
@@ -25,6 +26,8 @@ LENGTH = 50
 SEED = 24
 #: Bytes of text per group of anchors that one task compares at a time.
 GROUP_BYTES = 4 << 20
+#: Bytes of text whose anchors and passages are combined before they are sent on.
+CHUNK = 8 << 20
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -55,35 +58,77 @@ def anchors(text: bytes, length: int = LENGTH, seed: int = SEED) -> tuple[np.nda
     return least[first], first, np.append(first[1:], len(least)) - 1
 
 
+def _joined(doc: np.ndarray, content: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Table:
+    """Spans of documents, where each that continues the one before is joined to it."""
+    apart = np.ones(len(doc), bool)
+    apart[1:] = (doc[1:] != doc[:-1]) | (content[1:] != content[:-1]) | (begin[1:] > end[:-1]) | (begin[1:] < begin[:-1])
+    new = np.flatnonzero(apart)
+    last = np.append(new, len(doc))[1:] - 1
+    return pa.table({"doc_id": doc[new], "content": content[new], "start": begin[new], "end": end[last]})
+
+
 def _anchor_rows(docs: DataFrame) -> DataFrame:
+    """(anchor, docs): the sorted documents with an anchor, in one row per chunk of texts.
+
+    Of equal texts in a chunk only the smallest document is listed.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or b"" for t in batch.column(1).to_pylist()]
-            for part in chunks(texts):
-                own = [np.unique(anchors(t)[0]) for t in texts[part]]
-                rows = np.repeat(np.arange(part.start, part.stop), [len(a) for a in own])
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(np.concatenate(own))], names=["doc_id", "anchor"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, anchor long")
+            ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            for part in chunks(texts, CHUNK):
+                least: dict[bytes, int] = {}
+                for doc, text in zip(ids[part], texts[part]):
+                    least[text] = min(doc, least.get(text, doc))
+                own = [np.unique(anchors(t)[0]) for t in least]
+                found = np.concatenate(own)
+                doc = np.repeat(np.array(list(least.values()), np.int64), [len(a) for a in own])
+                order = np.lexsort((doc, found))
+                found = found[order]
+                first = np.flatnonzero(np.append(True, found[1:] != found[:-1])[: len(found)])
+                lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(found)), pa.int32()), pa.array(doc[order]))
+                yield pa.RecordBatch.from_arrays([pa.array(found[first]), lists], names=["anchor", "docs"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "anchor long, docs array<bigint>")
 
 
 def _surroundings(docs: DataFrame) -> DataFrame:
-    """For each shared anchor of a document: all passages with it, as one stretch of text."""
+    """For each shared anchor of a document: all passages with it, as one stretch of text.
+
+    A stretch that a smaller document of the same chunk has too is a repeat
+    throughout. Such stretches are joined to spans and carry no text, so
+    that a common passage sends its text once per chunk.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0)
-            for row, (text, shared) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2))):
-                found, first, last = anchors(text)
-                keep = np.isin(found, shared.values.to_numpy(zero_copy_only=False))
-                found, first, last = found[keep], first[keep], last[keep]
-                parts = [text[a : b + LENGTH] for a, b in zip(first, last)]
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(np.full(len(parts), row))), pa.array(found), pa.array(first), pa.array(parts, pa.binary())],
-                    names=["doc_id", "anchor", "start", "part"],
-                )
-
-    return docs.select("doc_id", "text", "anchors").mapInArrow(run, "doc_id long, anchor long, start long, part binary")
+            ids, texts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
+            for rows in chunks(texts, CHUNK):
+                found, begin, end, parts = [], [], [], []
+                for text, shared in zip(texts[rows], batch.column(2)[rows.start : rows.stop]):
+                    own, first, last = anchors(text)
+                    keep = np.isin(own, shared.values.to_numpy(zero_copy_only=False))
+                    found.append(own[keep])
+                    begin.append(first[keep])
+                    end.append(last[keep] + LENGTH)
+                    parts += [text[a:b] for a, b in zip(begin[-1].tolist(), end[-1].tolist())]
+                sizes = [len(a) for a in found]
+                doc, content = np.repeat(ids[rows], sizes), np.repeat(batch.column(3).to_numpy()[rows], sizes)
+                anchor, begin, end = map(np.concatenate, (found, begin, end))
+                least: dict[bytes, int] = {}
+                for text, own in zip(parts, doc.tolist()):
+                    least[text] = min(own, least.get(text, own))
+                unsettled = np.fromiter(map(least.__getitem__, parts), np.int64, len(parts)) == doc
+                settled = _joined(doc[~unsettled], content[~unsettled], begin[~unsettled], end[~unsettled])
+                nothing = pa.nulls(len(settled), pa.binary())
+                compare = pa.array([t for t, u in zip(parts, unsettled) if u], pa.binary())
+                for columns in (
+                    [settled["doc_id"], settled["content"], settled["content"], settled["start"], settled["end"], nothing],
+                    [doc[unsettled], content[unsettled], anchor[unsettled], begin[unsettled], end[unsettled], compare],
+                ):
+                    yield from pa.table(columns, names=["doc_id", "content", "anchor", "start", "end", "part"]).to_batches()
+
+    return docs.select("doc_id", "text", "anchors", "content").mapInArrow(run, "doc_id long, content long, anchor long, start long, end long, part binary")
 
 
 def repeated_starts(parts: list[bytes], docs: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
@@ -112,13 +157,14 @@ def repeated_starts(parts: list[bytes], docs: np.ndarray, length: int = LENGTH)
 
 
 def _spans(group: pa.Table) -> pa.Table:
+    settled = group.filter(group["part"].is_null()).select(["doc_id", "content", "start", "end"])
+    group = group.filter(group["part"].is_valid())
+    if not len(group):
+        return settled
     docs, first = group["doc_id"].to_numpy(), group["start"].to_numpy()
     part, offset = repeated_starts(group["part"].to_pylist(), docs)
     begin = first[part] + offset
-    # Neighbouring passages of one part join to one span.
-    new = np.flatnonzero(np.concatenate(([True], (part[1:] != part[:-1]) | (begin[1:] != begin[:-1] + 1)))) if len(part) else part
-    last = np.append(new[1:], len(part))[: len(new)] - 1
-    return pa.table({"doc_id": docs[part[new]], "start": begin[new], "end": begin[last] + LENGTH})
+    return pa.concat_tables([settled, _joined(docs[part], group["content"].to_numpy()[part], begin, begin + LENGTH)])
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -131,18 +177,30 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     total = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    # Rows with equal doc_ids are told apart by their texts.
+    docs = docs.withColumn("content", F.xxhash64("text"))
+    known = docs.where("doc_id is not null")
+    # The first document with each text. All others are copies as a whole.
+    firsts = known.groupBy(F.md5("text")).agg(F.min(F.struct("doc_id", "content")).alias("first"))
+    firsts = stored(firsts.select("first.*").distinct())
     over = Window.partitionBy("anchor")
-    shared = _anchor_rows(docs.where("doc_id is not null")).select("*", F.min("doc_id").over(over).alias("low"), F.max("doc_id").over(over).alias("high"))
-    shared = shared.where("low != high").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    parts = _surroundings(docs.join(shared, "doc_id")).withColumn("group", F.pmod("anchor", F.lit(total // GROUP_BYTES + 1)))
-    found = parts.groupBy("group").applyInArrow(_spans, "doc_id long, start long, end long")
-    spans = stored(found.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("found")))
+    shared = _anchor_rows(known).select(
+        "*", F.min(F.get("docs", F.lit(0))).over(over).alias("low"), F.max(F.element_at("docs", -1)).over(over).alias("high")
+    )
+    shared = shared.where("low != high").select("anchor", F.explode("docs").alias("doc_id"))
+    shared = shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")).join(firsts, "doc_id", "left_semi")
+    parts = _surroundings(known.join(shared, "doc_id")).withColumn("group", F.pmod(F.xxhash64("anchor"), F.lit(total // GROUP_BYTES + 1)))
+    found = parts.groupBy("group").applyInArrow(_spans, "doc_id long, content long, start long, end long")
+    spans = found.groupBy("doc_id", "content").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("found"))
+    spans = stored(firsts.join(spans, ["doc_id", "content"], "left").withColumn("first", F.lit(True)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed = [], []
-            for text, own in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            for doc, text, own, first in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "found", "first"))):
                 runs: list[dict[str, int]] = []
+                if doc is not None and not first and len(text) >= LENGTH:
+                    runs.append({"start": 0, "end": len(text)})
                 for span in own or ():
                     if runs and span["start"] <= runs[-1]["end"]:
                         runs[-1]["end"] = max(runs[-1]["end"], span["end"])
@@ -152,9 +210,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 removed.append(runs)
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(kept, pa.binary()), pa.array(removed, kind)], names=["doc_id", "text", "kept", "spans"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"), pa.array(kept, pa.binary()), pa.array(removed, kind)], names=["doc_id", "text", "kept", "spans"])
 
-    return docs.join(spans, "doc_id", "left").mapInArrow(cut, "doc_id long, text binary, kept binary, spans array<struct<start:bigint,end:bigint>>")
+    return docs.join(spans, ["doc_id", "content"], "left").mapInArrow(cut, "doc_id long, text binary, kept binary, spans array<struct<start:bigint,end:bigint>>")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,6 +90,15 @@ def test_repeats_equal_a_scan_of_all_windows(docs, empty, texts):
     assert repeats.without_repeats(empty).count() == 0
 
 
+def test_rows_that_repeat_a_number_lose_only_what_smaller_ones_have(spark):
+    rnd = random.Random(8)
+    first, second = prose(rnd, 60), prose(rnd, 60)
+    rows = [(3, first), (5, first), (5, second), (5, second), (7, "so " + second), (None, first)]
+    got = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(3, first), (5, ""), (5, second), (5, second), (7, "so "), (None, first)]
+    assert sorted((str(r["doc_id"]), bytes(r["kept"]).decode()) for r in got) == sorted((str(i), t) for i, t in want)
+
+
 def test_quality_counts_and_verdicts(spark, empty):
     rnd = random.Random(1)
     fresh, again = " ".join(f"w{i}" for i in range(100)), prose(rnd, 10)
