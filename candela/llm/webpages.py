@@ -34,7 +34,12 @@ BESIDE_LABELS = set(
     "disqus footer header menu nav navigation newsletter notice popup promo related reply replies share sidebar social "
     "sponsored subscribe toolbar widget".split()
 )
+#: Class words that tell what a page has or allows, such as has-sidebar or comments-open, not what the element is.
+STATE = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[-_]\S+|\S+[-_](?:open|opened|closed|enabled|disabled))(?!\S)", re.I)
 MAIN = {"article", "main"}
+#: Elements that may hold the whole page, article included, though they are otherwise beside it.
+AROUND = {"form", "header"}
+MAYBE, SURE = 1, 2
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: An open element of the first kind ends where one of the second kind begins.
@@ -48,8 +53,8 @@ def slots(page: str) -> list[tuple[str, str]]:
     """
     out: list[tuple[str, str]] = []
     held: list[str] = []
-    # Open elements: name, name of the slot inside it, whether it is beside the article.
-    stack: list[tuple[str, str, bool]] = []
+    # Open elements: name, name of the slot inside it, whether it is beside the article (SURE if an article in it is too).
+    stack: list[tuple[str, str, int]] = []
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(held)).split())
@@ -79,11 +84,21 @@ def slots(page: str) -> list[tuple[str, str]]:
         if block and name not in VOID:
             while stack and (stack[-1][0] == "p" or name in ENDS.get(stack[-1][0], ())):
                 stack.pop()
-            label = {w.lower() for m in LABEL.finditer(match["more"]) for w in re.split(r"[^a-zA-Z]+", m[1] or m[2] or m[3] or "")}
-            above, hidden = (stack[-1][1], stack[-1][2]) if stack else ("", False)
+            said = " ".join(STATE.sub(" ", m[1] or m[2] or m[3] or "") for m in LABEL.finditer(match["more"]))
+            label = {w.lower() for w in re.split(r"[^a-zA-Z]+", said)} & BESIDE_LABELS
+            above, hidden = (stack[-1][1], stack[-1][2]) if stack else ("", 0)
             # A header inside the article holds its heading.
-            inside = name == "header" and any(part in MAIN for part in above.split("/"))
-            stack.append((name, f"{above}/{name}", hidden or (name in BESIDE and not inside) or bool(label & BESIDE_LABELS)))
+            inside = any(part in MAIN for part in above.split("/"))
+            if inside:
+                label.discard("header")
+            if name in BESIDE and not (inside and name == "header"):
+                hidden = max(hidden, MAYBE if name in AROUND else SURE)
+            elif name in MAIN:
+                # Labels around an article don't hide it, unless its own say the same, as those of comments do.
+                hidden = hidden if hidden == SURE or label else 0
+            elif label and name not in ("html", "body"):
+                hidden = max(hidden, MAYBE)
+            stack.append((name, f"{above}/{name}", hidden))
     held.append(page[at:])
     flush()
     return out

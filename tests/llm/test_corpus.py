@@ -194,6 +194,19 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert got == {1: "Head & tail\nOne two three\nFour", 2: "", 3: "Alone", 4: ""}
 
 
+def test_labels_around_the_article_do_not_hide_it(spark):
+    pages = [
+        "<html class='no-js menu'><body class='single has-sidebar comments-open'><div class='widget'><article class='post comments-open'>"
+        "<header class='entry-header'><h1>Head</h1></header><p>One</p><ol class='comments'><article class='comment'>Nice!</article></ol></article></div>"
+        "<div class='sidebar'>Also</div></body></html>",
+        "<body class='social'><form id='page'><main><div class='entry-header'><h1>Head</h1></div><p>One</p></main></form></body>",
+        "<body class='has-sidebar banner'><div class='page with-sidebar'><h1>Head</h1><p>One</p></div><div class='sidebar'>Also</div></body>",
+    ]
+    rows = [(i, f"http://{i}.example/", page) for i, page in enumerate(pages)]
+    got = {r["page_id"]: r["text"] for r in webpages.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == dict.fromkeys(range(3), "Head\nOne")
+
+
 def test_wrappers_have_optional_and_repeated_slots():
     assert webpages.fold(["a", "b", "b", "b", "c", "d", "c", "d"]) == ["a", "b+", "c+", "d+"]
     assert webpages.align(["a", "b+", "c"], ["a", "x", "b", "c"]) == ["a", "x?", "b+", "c"]
