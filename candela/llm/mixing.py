@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candela.llm.texts import WORD, stored
+from candela.llm.texts import ROW, WORD, numbered, stored
 from candela.sources.tables import read_table
 
 #: Weights of the sources in code-point order, repeated as needed.
@@ -91,14 +91,17 @@ def balanced(counts: DataFrame, targets: DataFrame, most: float = MOST, steps: i
     return rated.select("source", "size", "documents", _rate(F.col("tilt"), most).alias("rate"))
 
 
-def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most: float = MOST) -> DataFrame:
+def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most: float = MOST, row: str | None = None) -> DataFrame:
     """Copies of each document that the mix takes: one row per input row.
 
     Columns: doc_id, size (words), source_size, target (tokens of its source),
     copies. An empty text counts 0 words and one copy. Null sources form one
-    source. Reruns give equal results.
+    source. Reruns give equal results. `row` names a column to return as well;
+    rows that repeat or lack a doc_id are then told apart by their texts.
     """
-    sized = stored(docs.select("doc_id", "source", text_size(F.col("text")).alias("size")))
+    own = [row, F.xxhash64("doc_id", "text").alias("draw")] if row else []
+    draw = F.col("draw") if row else F.xxhash64("doc_id")
+    sized = stored(docs.select("doc_id", "source", text_size(F.col("text")).alias("size"), *own))
     counts = stored(sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("documents")))
     sizes = counts.groupBy("source").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"))
     targets = stored(source_targets(sizes, weights, share, most))
@@ -112,13 +115,13 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SH
         .select(F.col("source").alias("of"), F.col("size").alias("each"), "copies", "documents")
     )
     parts = sized.count() // RANKED + 1
-    salted = sized.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(parts)))
+    salted = sized.withColumn("salt", F.pmod(draw, F.lit(parts)))
     before = Window.partitionBy("source", "size").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
     earlier = (
         salted.groupBy("source", "size", "salt").count()
         .select(F.col("source").alias("s"), F.col("size").alias("z"), F.col("salt").alias("t"), F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
     )
-    rank = F.row_number().over(Window.partitionBy("source", "size", "salt").orderBy(F.xxhash64("doc_id"), "doc_id")) - 1
+    rank = F.row_number().over(Window.partitionBy("source", "size", "salt").orderBy(draw, "doc_id")) - 1
     ranked = salted.withColumn("rank", rank).join(
         earlier, F.col("s").eqNullSafe(F.col("source")) & (F.col("z") == F.col("size")) & (F.col("t") == F.col("salt"))
     )
@@ -130,15 +133,16 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SH
         .withColumn("copies", F.when(F.col("size") == 0, 1).otherwise(each + (place < extra).cast("long")))
         .drop("of")
         .join(targets.withColumnRenamed("source", "of"), F.col("of").eqNullSafe(F.col("source")))
-        .select("doc_id", "size", "source_size", "target", F.col("copies").cast("long").alias("copies"))
+        .select("doc_id", "size", "source_size", "target", F.col("copies").cast("long").alias("copies"), *own[:1])
     )
 
 
 def repeated(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most: float = MOST) -> DataFrame:
-    """The documents as the mix takes them: each row as many times as it has copies. Needs unique doc_ids."""
-    copies = mixed(docs, weights, share, most).select(F.col("doc_id").alias("__id"), "copies")
-    joined = docs.join(copies, F.col("doc_id") == F.col("__id"))
-    times = F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))
+    """The documents as the mix takes them: each row as many times as it has copies."""
+    keyed = numbered(docs)
+    copies = mixed(keyed, weights, share, most, ROW).select(ROW, F.col("copies").alias("__copies"))
+    joined = keyed.join(copies, ROW)
+    times = F.explode(F.array_repeat(F.lit(1), F.col("__copies").cast("int")))
     return joined.withColumn("__copy", times).select(*docs.columns)
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm.components import components
-from candela.llm.texts import chunks, map_texts, starts, stored
+from candela.llm.texts import ROW, chunks, map_texts, numbered, starts, stored
 from candela.sources.tables import read_table
 
 WORDS = 5
@@ -209,9 +209,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """One document of each component, the one with the smallest doc_id, with all its columns."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One row of each component, the one with the smallest doc_id, with all its columns.
+
+    Rows may repeat a doc_id or lack one. Texts without words are alike only if
+    they have the same doc_id.
+    """
+    keyed = numbered(docs)
+    found = near_duplicates(keyed.select(F.col(ROW).alias("doc_id"), "text")).withColumnRenamed("doc_id", ROW)
+    ids = keyed.select(ROW, "doc_id")
+    bare = F.col("n_shingles") == 0
+    group = [
+        F.when(~bare | F.col("doc_id").isNull(), F.col("component_id")).alias("component"),
+        F.when(bare, F.col("doc_id")).alias("id"),
+    ]
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", ROW))
+    kept = found.join(ids, ROW).groupBy(*group).agg(first.alias("first")).select(F.col("first")[ROW].alias(ROW))
+    return keyed.join(kept, ROW, "left_semi").select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

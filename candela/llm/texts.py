@@ -16,6 +16,8 @@ CHUNK_BYTES = 2 << 20
 BLANKS = b" \t\n\r\x0b\x0c"
 # The six blanks as a SQL regular expression for one word.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Column that tells rows apart, whatever their doc_id.
+ROW = "__row"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,6 +46,11 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """The rows of df with a number of their own in column ROW, stored so that it stays the same."""
+    return stored(df.withColumn(ROW, F.monotonically_increasing_id()))
+
+
 def chunks(texts: list[bytes], limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive slices of about `limit` bytes; a longer text has a slice of its own."""
     start, held = 0, 0

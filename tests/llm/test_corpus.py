@@ -63,6 +63,14 @@ def test_near_duplicates_equal_all_pairs(docs, empty, texts):
     assert neardup.near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_near_duplicates_stays_whatever_the_ids(spark):
+    rnd = random.Random(4)
+    a, b, c, d = (prose(rnd, 40) for _ in range(4))
+    rows = [(5, a), (5, a), (5, b), (7, b), (None, c), (None, d), (None, a), (8, ""), (8, ""), (None, None)]
+    got = neardup.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, got)) == Counter([(5, a), (5, b), (None, c), (None, d), (8, ""), (None, None)])
+
+
 def test_similar_sets_share_an_index_entry():
     rnd = np.random.default_rng(3)
     for n in [1, 2, 3, 4, 5, 6, 7, 8, 9, 13, 16, 31, 60, 130, 700]:
@@ -143,6 +151,14 @@ def test_sources_meet_their_targets(docs, empty):
     assert mixing.mixed(empty).count() == 0
 
 
+def test_each_row_has_its_own_copies(spark):
+    rnd = random.Random(6)
+    texts = [prose(rnd, 20) for _ in range(4)]
+    rows = [(5, texts[0], "s"), (5, texts[0], "s"), (5, texts[1], "s"), (None, texts[2], "s"), (None, texts[3], None)]
+    got = mixing.repeated(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1,), share=2.0).collect()
+    assert Counter(map(tuple, got)) == Counter(rows * 2)
+
+
 def test_secrets_are_scanned_once_and_masked(spark, empty):
     # Made-up credentials.
     key = "AKIA" + "Q" * 16
