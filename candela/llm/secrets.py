@@ -29,11 +29,19 @@ class Rule:
     version: int = 1
 
 
+#: From BEGIN to its END line, whatever lies between but another BEGIN. Without an END: header lines and
+#: the base64 run, in which line ends may be escaped.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----(?:BEGIN|END) [A-Z ]*PRIVATE KEY-----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:\s|\\+[nrt])*+[A-Z][A-Za-z0-9-]*+:[^\r\n\\]*+)*+(?:[A-Za-z0-9+/=\s]|\\+[nrt/])*+)"
+)
+
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20, "AKIA"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]*PRIVATE KEY-----)?", hint="PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, hint="PRIVATE KEY-----", version=2),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}", hint=".eyJ"),
     Rule("url_login", r"://[^\s:/@]++:[^\s/@]++@", hint="://"),
 )

@@ -159,6 +159,19 @@ def test_each_row_has_its_own_copies(spark):
     assert Counter(map(tuple, got)) == Counter(rows * 2)
 
 
+def test_whole_private_keys_are_masked(spark):
+    # Made-up keys.
+    begin, end, body = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "MIIEabc+/" * 7
+    info = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n"
+    keys = [
+        f"{begin}\\n{body}\\n{body}==\\n{end}", f"{begin}\n{info}{body}\n{end}", f"{begin}\n> {body}\n> {body}\n{end}",
+        f"{begin}\\n{body}\\n{body}", f"{begin}\n{info}{body}\n{body}", f"{begin}\n{body}\n{end}",
+    ]
+    rows = [(i, f'so "{key}", and {key}.') for i, key in enumerate(keys)]
+    got = {r["doc_id"]: r["text"] for r in secrets.redacted(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: 'so "[SECRET]", and [SECRET].' for i in range(len(keys))}
+
+
 def test_secrets_are_scanned_once_and_masked(spark, empty):
     # Made-up credentials.
     key = "AKIA" + "Q" * 16
