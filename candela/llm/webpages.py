@@ -1,22 +1,24 @@
 """Extract the main text of web pages with wrappers learned per host.
 
-A page is a stream of text slots, each named by the elements around it. Runs of
-equal slots fold into one. The streams of a host's pages are aligned one after
-the other: slots that some pages lack become optional, slots or groups that
-follow each other several times become repeated. The result is a regular
-expression without alternatives, the host's wrapper; it tells which slots hold
-the article. Only distinct streams are aligned, so a host's number of pages
-doesn't matter.
+A page is a stream of text slots, each named by the elements around it. Text
+that stays the same across a host's pages is template, such as a slogan; its
+slot carries a hash of the text. Runs of equal slots fold into one. The streams
+of a host are aligned: slots that some pages lack become optional, slots or
+groups that follow each other several times become repeated. The result is a
+regular expression without alternatives, the host's wrapper. The slots in it
+whose text varies hold the article.
 """
 
 from __future__ import annotations
 
 import difflib
 import html
+import itertools
 import re
 from collections.abc import Iterator
 
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,11 @@ AROUND = {"form", "header"}
 MAYBE, SURE = 1, 2
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
+#: Text on at least this part of a host's distinct pages is template,
+CONSTANT = 0.75
+#: given so many of them. Inside article or main it takes more, as two pages may hold versions of one article.
+FEWEST, FEWEST_INSIDE = 2, 5
+TEMPLATE = re.compile(r"#[0-9a-f]{16}$")
 #: An open element of the first kind ends where one of the second kind begins.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 
@@ -129,37 +136,79 @@ def align(wrapper: list[str], stream: list[str]) -> list[str]:
                 out.append(name + "+" * ("+" in marks) + "?" * ("?" in marks))
         else:
             out += [s if s.endswith("?") else s + "?" for s in [*wrapper[a0:a1], *stream[b0:b1]]]
-    return fold(out)
+    return fold(_loosened(out))
+
+
+def _loosened(wrapper: list[str]) -> list[str]:
+    """Optional slots in a row that name a slot twice come in any order: they become one repeated group, each slot in it once."""
+    out: list[str] = []
+    for optional, run in itertools.groupby(wrapper, lambda s: s.endswith("?")):
+        own = list(run)
+        names = dict.fromkeys(s.rstrip("+?") for s in own)
+        out += [f"{s}+?" for s in sorted(names)] if optional and len(names) < len(own) else own
+    return out
 
 
 def _content(wrapper: list[str]) -> list[str]:
-    """Slots that hold the article: those in article or main elements, or else all that aren't beside it."""
-    shown = [name for s in wrapper if not (name := s.rstrip("+?")).startswith("!")]
+    """Slots that hold the article: those in article or main elements, or else all that aren't beside it. Template is neither."""
+    shown = [name for s in wrapper if not (name := s.rstrip("+?")).startswith("!") and not TEMPLATE.search(name)]
     return [s for s in shown if MAIN & set(s.split("/"))] or shown
 
 
-def _learn(streams: pd.DataFrame) -> pd.DataFrame:
+def _token(slot: str, text: str) -> str:
+    """A slot with the hash of its text."""
+    return f"{slot}#{xxhash.xxh3_64_hexdigest(text)}"
+
+
+def _aligned(streams: pd.DataFrame) -> pd.DataFrame:
     wrapper: list[str] = []
-    for k, stream in enumerate(streams.sort_values(["pages", "stream"], ascending=[False, True])["stream"]):
+    for k, stream in enumerate(streams["stream"].sort_values()):
         wrapper = align(wrapper, stream.split(" ")) if k else stream.split(" ")
-    return pd.DataFrame({"host": [streams["host"].iloc[0]], "wrapper": [wrapper], "content": [sorted(set(_content(wrapper)))]})
+    return pd.DataFrame({"host": [streams["host"].iloc[0]], "share": [streams["share"].iloc[0]], "stream": [" ".join(wrapper)]})
 
 
 def host(url: str) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
 
 
+def _template(streams: DataFrame) -> DataFrame:
+    """host and its template slots, from the distinct (host, stream) of all pages."""
+    token = F.explode(F.array_distinct(F.split("stream", " "))).alias("token")
+    seen = streams.select("host", token).groupBy("host", "token").agg(F.count(F.lit(1)).alias("pages"))
+    fewest = F.when(F.col("token").rlike(f"/(?:{'|'.join(sorted(MAIN))})[/#]"), FEWEST_INSIDE).otherwise(FEWEST)
+    total = streams.groupBy("host").agg(F.count(F.lit(1)).alias("total"))
+    often = seen.where(F.col("pages") >= fewest).join(total, "host").where(F.col("pages") >= CONSTANT * F.col("total"))
+    return often.groupBy("host").agg(F.collect_list("token").alias("template"))
+
+
 def wrappers(pages: DataFrame) -> DataFrame:
-    """host, wrapper (array of slots with marks) and content (its article slots), from all pages (url, html)."""
+    """host, wrapper (array of slots with marks), content (its article slots) and template, from all pages (url, html)."""
 
     def streams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch["stream"] = [" ".join(fold([s for s, _ in slots(page or "")])) for page in batch.pop("html")]
+            # Pages that differ only beside the article count once.
+            batch["stream"] = [" ".join(_token(s, text) for s, text in slots(page or "") if s[:1] != "!") for page in batch.pop("html")]
             yield batch[batch["stream"] != ""]
 
+    def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            known = [set(t) if t is not None else () for t in batch.pop("template")]
+            batch["stream"] = [" ".join(fold([s if s in own else TEMPLATE.sub("", s) for s in stream.split(" ")])) for stream, own in zip(batch["stream"], known)]
+            yield batch.drop_duplicates()
+
+    def finished(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch["wrapper"] = [s.split(" ") for s in batch.pop("stream")]
+            batch["content"] = [sorted(set(_content(w))) for w in batch["wrapper"]]
+            batch["template"] = [sorted({name for s in w if TEMPLATE.search(name := s.rstrip("+?"))}) for w in batch["wrapper"]]
+            yield batch
+
     found = pages.select(host("url").alias("host"), "html").mapInPandas(streams, "host string, stream string")
-    distinct = found.groupBy("host", "stream").agg(F.count(F.lit(1)).alias("pages"))
-    return distinct.groupBy("host").applyInPandas(_learn, "host string, wrapper array<string>, content array<string>")
+    found = stored(found.distinct())
+    merged = stored(found.join(_template(found), "host", "left").mapInPandas(marked, "host string, stream string").distinct())
+    merged = merged.withColumn("share", F.lit(0).cast("long"))
+    merged = merged.groupBy("host", "share").applyInPandas(_aligned, "host string, share long, stream string")
+    return merged.select("host", "stream").mapInPandas(finished, "host string, wrapper array<string>, content array<string>, template array<string>")
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -168,18 +217,19 @@ def main_texts(pages: DataFrame) -> DataFrame:
     A page without article text, an empty or a null one has an empty text.
     Pages without a url share one wrapper.
     """
-    learned = stored(wrappers(pages)).select(F.col("host").alias("of"), "content")
+    learned = stored(wrappers(pages)).select(F.col("host").alias("of"), "content", "template")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = []
-            for page, content in zip(batch.pop("html"), batch.pop("content")):
+            for page, content, template in zip(batch.pop("html"), batch.pop("content"), batch.pop("template")):
                 own = slots(page or "")
                 wanted = set(content if content is not None else ())
                 # A page that leaves out the wrapper's article is read by its own slots.
                 if not any(s in wanted for s, _ in own):
                     wanted = set(_content([s for s, _ in own]))
-                texts.append("\n".join(text for s, text in own if s in wanted))
+                same = set(template if template is not None else ())
+                texts.append("\n".join(text for s, text in own if s in wanted and not (same and _token(s, text) in same)))
             batch["text"] = texts
             yield batch
 

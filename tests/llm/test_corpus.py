@@ -236,6 +236,13 @@ def test_labels_around_the_article_do_not_hide_it(spark):
     assert got == dict.fromkeys(range(3), "Head\nOne")
 
 
+def test_text_that_all_pages_of_a_host_share_is_left_out(spark):
+    page = "<body><div>Always fresh</div><div>{}</div><p>{}</p><div>All rights reserved</div></body>"
+    rows = [(i, "http://a.example/", page.format(f"Head {i}", f"Text {i}")) for i in range(6)] + [(6, "http://b.example/", page.format("Head", "Text"))]
+    got = {r["page_id"]: r["text"] for r in webpages.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Head {i}\nText {i}" for i in range(6)} | {6: "Always fresh\nHead\nText\nAll rights reserved"}
+
+
 def test_wrappers_have_optional_and_repeated_slots():
     assert webpages.fold(["a", "b", "b", "b", "c", "d", "c", "d"]) == ["a", "b+", "c+", "d+"]
     assert webpages.align(["a", "b+", "c"], ["a", "x", "b", "c"]) == ["a", "x?", "b+", "c"]
