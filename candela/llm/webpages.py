@@ -7,6 +7,9 @@ of a host are aligned: slots that some pages lack become optional, slots or
 groups that follow each other several times become repeated. The result is a
 regular expression without alternatives, the host's wrapper. The slots in it
 whose text varies hold the article.
+
+Streams are aligned in shares of limited size, and so are the wrappers of the
+shares, until a host has one. No task holds all streams of a host.
 """
 
 from __future__ import annotations
@@ -44,6 +47,8 @@ AROUND = {"form", "header"}
 MAYBE, SURE = 1, 2
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
+#: Most streams or wrappers, on average, that a task aligns for a host.
+SHARE = 500
 #: Text on at least this part of a host's distinct pages is template,
 CONSTANT = 0.75
 #: given so many of them. Inside article or main it takes more, as two pages may hold versions of one article.
@@ -206,8 +211,14 @@ def wrappers(pages: DataFrame) -> DataFrame:
     found = pages.select(host("url").alias("host"), "html").mapInPandas(streams, "host string, stream string")
     found = stored(found.distinct())
     merged = stored(found.join(_template(found), "host", "left").mapInPandas(marked, "host string, stream string").distinct())
-    merged = merged.withColumn("share", F.lit(0).cast("long"))
-    merged = merged.groupBy("host", "share").applyInPandas(_aligned, "host string, share long, stream string")
+    shares = merged.count() // SHARE + 1
+    merged = merged.withColumn("share", F.pmod(F.xxhash64("stream"), F.lit(shares)))
+    while True:
+        merged = merged.groupBy("host", "share").applyInPandas(_aligned, "host string, share long, stream string")
+        if shares == 1:
+            break
+        shares = -(-shares // SHARE)
+        merged = merged.withColumn("share", F.pmod("share", F.lit(shares)))
     return merged.select("host", "stream").mapInPandas(finished, "host string, wrapper array<string>, content array<string>, template array<string>")
 
 

@@ -243,6 +243,24 @@ def test_text_that_all_pages_of_a_host_share_is_left_out(spark):
     assert got == {i: f"Head {i}\nText {i}" for i in range(6)} | {6: "Always fresh\nHead\nText\nAll rights reserved"}
 
 
+def test_a_host_with_many_layouts_is_aligned_in_shares(spark, monkeypatch):
+    monkeypatch.setattr(webpages, "SHARE", 4)
+    sizes, align = spark.sparkContext.accumulator(0), webpages._aligned
+
+    def watched(streams):
+        sizes.add(len(streams) > 20)
+        return align(streams)
+
+    monkeypatch.setattr(webpages, "_aligned", watched)
+    rnd = random.Random(2)
+    kinds = ["p", "h2", "ul", "figure", "table"]
+    pages = [[(rnd.choice(kinds), f"t{i} {k}") for k in range(30)] for i in range(100)]
+    rows = [(i, "http://a.example/", "<div>Same</div>" + "".join(f"<{k}>{t}</{k}>" for k, t in page)) for i, page in enumerate(pages)]
+    docs = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in webpages.main_texts(docs).collect()} == {i: "\n".join(t for _, t in page) for i, page in enumerate(pages)}
+    assert sizes.value == 0
+
+
 def test_wrappers_have_optional_and_repeated_slots():
     assert webpages.fold(["a", "b", "b", "b", "c", "d", "c", "d"]) == ["a", "b+", "c+", "d+"]
     assert webpages.align(["a", "b+", "c"], ["a", "x", "b", "c"]) == ["a", "x?", "b+", "c"]
