@@ -2,8 +2,10 @@
 
 Common words are frequent in running text and rare in menus and lists. Each
 one starts a chain of the next content words; the set of a text's chains is
-its fingerprint. Sets are compared by Jaccard similarity, and sets whose sizes
-differ too much for a wanted similarity are never compared.
+its fingerprint. In stretches without common words, such as lists, code or other
+languages, every word starts a chain, so that an edit changes only chains near it.
+Sets are compared by Jaccard similarity, and sets whose sizes differ too much for
+a wanted similarity are never compared.
 """
 
 from __future__ import annotations
@@ -19,6 +21,10 @@ COMMON = (
     "como con del el en las lo los no para por se su y"
 ).split()
 CHAIN = 2
+#: A word before so many others without a common one starts a chain itself.
+STRETCH = 6
+#: Scripts without blanks between words: each character counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 MARK = "\u0001"
 
 
@@ -31,19 +37,25 @@ def _common() -> str:
 def with_chains(rows: DataFrame, text: str, name: str, length: int = CHAIN) -> DataFrame:
     """Add column `name`: the distinct chains of a text as sorted 32-bit numbers.
 
-    Case, digits and punctuation don't count. A text without any chain has one
-    entry for all its words together; a text without words has none.
+    Case, digits and punctuation don't count. A text of up to three words without
+    any chain has one entry for all its words together; a text without words has none.
     """
-    words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]++", " ")), F.lit(" "))
+    lower = F.lower(F.coalesce(text, F.lit("")))
+    spaced = F.when(lower.rlike(UNSPACED), F.regexp_replace(lower, f"({UNSPACED})", " $1 ")).otherwise(lower)
+    words = F.concat(F.lit(" "), F.trim(F.regexp_replace(spaced, r"[^\p{L}]++", " ")), F.lit(" "))
     following = "".join([rf"{MARK}*+ [^ {MARK}]++"] * length)
-    found = F.regexp_extract_all(F.regexp_replace("__words", f" (?:{_common()})(?= )", MARK), F.lit(f"{MARK}(?=({following}))"), F.lit(1))
-    plain = F.translate(F.array_join(found, "\n"), MARK, "")
+    free = rf"(?= [^ {MARK}]++(?: [^ {MARK}]++){{{STRETCH - 1}}})"
+    common = F.regexp_extract_all("__marked", F.lit(f"(?:{MARK}|{free})(?=({following}))"), F.lit(1))
+    every = F.regexp_extract_all("__marked", F.lit(f"(?=({following}))"), F.lit(1))
+    bare = ~F.col("__marked").contains(MARK) & F.col("__marked").rlike("^(?: [^ ]++){4}")
+    plain = F.translate(F.array_join(F.when(bare, every).otherwise(common), "\n"), MARK, "")
     # Columns of their own, as Spark would otherwise repeat the searches for each use.
-    staged = rows.withColumn("__words", words).withColumn("__found", plain)
+    staged = rows.withColumn("__words", words).withColumn("__marked", F.regexp_replace("__words", f" (?:{_common()})(?= )", MARK))
+    staged = staged.withColumn("__found", plain)
     whole = F.when(F.trim("__words") != "", F.col("__words")).otherwise("")
     staged = staged.withColumn("__found", F.when(F.col("__found") == "", whole).otherwise(F.col("__found")))
     numbers = F.array_sort(F.array_distinct(F.transform(F.split("__found", "\n"), F.crc32)))
-    return staged.withColumn(name, F.when(F.col("__found") == "", F.array().cast("array<bigint>")).otherwise(numbers)).drop("__words", "__found")
+    return staged.withColumn(name, F.when(F.col("__found") == "", F.array().cast("array<bigint>")).otherwise(numbers)).drop("__words", "__marked", "__found")
 
 
 def fingerprint(chain_set: Column) -> Column:

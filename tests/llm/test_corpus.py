@@ -196,6 +196,14 @@ def test_fingerprints_of_equal_and_edited_texts(spark):
     assert near == len({*got[1]["chains"]} & {*got[3]["chains"]}) / len({*got[1]["chains"]} | {*got[3]["chains"]})
 
 
+def test_texts_without_common_words_change_gradually(spark):
+    rnd = random.Random(7)
+    lists = [prose(rnd, 60), " ".join(f"слово{c}" for c in "абвгдежзиклмнопрстуфхцч"), "".join(chr(0x4E00 + rnd.randrange(2000)) for _ in range(60))]
+    rows = [(i, t, t[: len(t) * 2 // 3] + " the cat of the house was in a garden") for i, t in enumerate(lists)]
+    both = fingerprints.with_chains(fingerprints.with_chains(spark.createDataFrame(rows, "i int, a string, b string"), "a", "x"), "b", "y")
+    assert all(0.4 < r[0] < 0.9 for r in both.select(fingerprints.likeness(F.col("x"), F.col("y"))).collect())
+
+
 def test_held_out_texts_of_the_same_kind_score_higher(spark, empty):
     rnd = random.Random(9)
     rows = [(i, prose(rnd, 60)) for i in range(40)] + [(100, "".join(rnd.choice("qxzjw ") for _ in range(400))), (101, None)]
