@@ -10,9 +10,13 @@ a wanted similarity are never compared.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candela.llm.texts import ROW, numbered
+
 #: Common words of English, French, German and Spanish that start a chain.
 COMMON = (
     "a and be by for he in is it of on that the this to was with "
@@ -79,3 +83,26 @@ def alike(a: Column, b: Column, least: float) -> Column:
 def fingerprints(docs: DataFrame) -> DataFrame:
     """doc_id, the chain set and the fingerprint of every row; equal texts have equal ones."""
     return with_chains(docs.select("doc_id", "text"), "text", "chains").drop("text").withColumn("fingerprint", fingerprint(F.col("chains")))
+
+def similar_pairs(prints: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of doc_ids whose chain sets are different but alike to `least` or more, 0 < least <= 1.
+
+    `prints` has doc_id and chains; rows with equal sets are one, under their smallest
+    doc_id. Sets are partitioned by length, and only neighbouring lengths that share
+    one of their rarest chains are compared.
+    """
+    sets = numbered(prints.where(F.size("chains") > 0).groupBy("chains").agg(F.min("doc_id").alias("doc_id")))
+    # Sets that are alike are in the same band of lengths or in two that touch.
+    band = F.floor(F.log(F.size("chains")) / (1e-6 - math.log(least)))
+    each = sets.select(ROW, F.size("chains").alias("n"), band.alias("band"), F.explode("chains").alias("chain"))
+    ranked = each.join(each.groupBy("chain").agg(F.count(F.lit(1)).alias("sets")), "chain")
+    ordered = ranked.groupBy(ROW, "n", "band").agg(F.array_sort(F.collect_list(F.struct("sets", "chain"))).alias("own"))
+    # Two sets that share none of so many chains have too few others in common.
+    need = (F.col("n") - F.ceil(F.col("n") * least - 1e-9) + 1).cast("int")
+    rare = ordered.select(ROW, "n", "band", F.explode(F.slice("own", F.lit(1), need)["chain"]).alias("chain"))
+    small = rare.toDF("a", "n_a", "band", "chain")
+    large = rare.select(F.col(ROW).alias("b"), F.col("n").alias("n_b"), F.explode(F.array("band", F.col("band") - 1)).alias("band"), "chain")
+    met = small.join(large, ["chain", "band"]).where("n_a < n_b or (n_a = n_b and a < b)").select("a", "b").distinct()
+    left, right = sets.toDF("set_a", "id_a", "a"), sets.toDF("set_b", "id_b", "b")
+    near = met.join(left, "a").join(right, "b").where(alike(F.col("set_a"), F.col("set_b"), least))
+    return near.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))

@@ -204,6 +204,21 @@ def test_texts_without_common_words_change_gradually(spark):
     assert all(0.4 < r[0] < 0.9 for r in both.select(fingerprints.likeness(F.col("x"), F.col("y"))).collect())
 
 
+def test_similar_fingerprints_equal_all_pairs(spark):
+    rnd = random.Random(3)
+    sets = {}
+    for i in range(0, 120, 4):
+        base = rnd.sample(range(300), rnd.choice([1, 4, 5, 10, 40]))
+        for k in range(4):
+            sets[i + k] = tuple(sorted({*base[: max(1, len(base) - k)], *rnd.sample(range(300), k // 2)}))
+    first = {s: i for i, s in reversed(sets.items())}
+    prints = spark.createDataFrame([(i, list(s)) for i, s in sets.items()], "doc_id long, chains array<long>")
+    for least in (0.5, 0.8):
+        want = {frozenset((i, j)) for s, i in first.items() for t, j in first.items() if i < j and len({*s} & {*t}) >= least * len({*s} | {*t})}
+        got = [frozenset(r) for r in fingerprints.similar_pairs(prints, least).collect()]
+        assert want and len(got) == len(want) and set(got) == want
+
+
 def test_held_out_texts_of_the_same_kind_score_higher(spark, empty):
     rnd = random.Random(9)
     rows = [(i, prose(rnd, 60)) for i in range(40)] + [(100, "".join(rnd.choice("qxzjw ") for _ in range(400))), (101, None)]
