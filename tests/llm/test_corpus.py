@@ -235,6 +235,27 @@ def test_licences_are_found_inside_texts(spark):
     assert got == {1: [("MIT", 3)], 2: [], 3: [], 4: [("MIT", 0)]}
 
 
+def test_versions_and_variants_of_licences_are_told_apart(spark):
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+    either = "either version {} of the License, or (at your option) any later version."
+    bsd = {name: text for name, text in licences.TEMPLATES if name.startswith("BSD") and len(text) > 99}
+    notices = [
+        ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+        ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+        ("CC-BY-SA-3.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."),
+        ("CC-BY-4.0", "Licensed under CC BY 4.0."), ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."), ("CC-BY-NC-ND-2.5", "Licensed under CC BY-NC-ND 2.5."),
+        ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+        ("GPL-2.0", f"This program is free software; {gnu.format('')}; {either.format(2)}"),
+        ("LGPL-2.1", f"This library is free software; {gnu.format('Lesser ')}; {either.format(2.1)}"),
+        ("AGPL-3.0", f"This program is free software: {gnu.format('Affero ')}, {either.format(3)}"),
+        ("BSD-3-Clause", bsd["BSD-3-Clause"].replace("the copyright holder", "Example Works")), ("BSD-2-Clause", bsd["BSD-2-Clause"]),
+        *licences.TEMPLATES,
+    ]
+    rows = [(i, f"Some 3 words. {text} And 2 more.") for i, (_, text) in enumerate(notices)]
+    got = {r["doc_id"]: [m["licence"] for m in r["licences"]] for r in licences.licence_matches(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: (got[i], notices[i]) for i in got if set(got[i]) != {notices[i][0]}} == {}
+
+
 def test_page_text_leaves_out_what_surrounds_the_article(spark):
     page = (
         "<html><head><title>T</title><script>var a='<p>x</p>'</script></head><body><nav><a>Menu</a></nav><div class='cookie-notice'>Ok?</div>"
