@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candela.functions.numeric import epoch_ms_to_timestamp, parse_decimal
+from candela.functions.numeric import coerce_time, parse_decimal
 
 KEY = ["asset", "open_time"]
 PRICE_COLUMNS = ["open_price", "high_price", "low_price", "close_price", "volume"]
+TIME_COLUMNS = ["open_time", "close_time"]
 ARRIVAL = ["ingested_at", "source_file", "row_index"]
 REQUIRED = ["open_price", "close_price", "volume"]
 PROCESSED_COLUMNS = [
@@ -40,7 +41,7 @@ def arrival_order(df: DataFrame, arrival=ARRIVAL) -> Column:
 
 
 def coerce_candles(raw: DataFrame) -> DataFrame:
-    """Parse price and volume text to doubles and close time to a timestamp.
+    """Parse price and volume text to doubles, and times to timestamps.
 
     Columns absent from the input are skipped; numeric columns pass through
     the same decimal check, so the step is idempotent.
@@ -49,10 +50,9 @@ def coerce_candles(raw: DataFrame) -> DataFrame:
     for c in PRICE_COLUMNS:
         if c in out.columns:
             out = out.withColumn(c, parse_decimal(c))
-    if "close_time" in out.columns:
-        ct = dict(out.dtypes)["close_time"]
-        if ct not in ("timestamp", "timestamp_ntz"):
-            out = out.withColumn("close_time", epoch_ms_to_timestamp("close_time"))
+    for c, dtype in out.dtypes:
+        if c in TIME_COLUMNS and dtype != "timestamp":
+            out = out.withColumn(c, coerce_time(c, dtype))
     return out
 
 

@@ -49,9 +49,12 @@ def hourly_cap_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def registry_candles(pages: DataFrame, registry: DataFrame) -> DataFrame:
-    """Decoded candles named by the registry asset whose pair matches the page exactly."""
+    """Decoded candles named by the registry asset whose pair matches the page exactly.
+
+    A stray element doesn't cost a page its other candles.
+    """
     reg = registry.select("asset", "exchange_symbol", "aggregator_id")
-    return page_src.decode_candle_pages(pages).join(reg, "exchange_symbol")
+    return page_src.decode_candle_pages(pages, mixed=True).join(reg, "exchange_symbol")
 
 
 def latest_copies(candles: DataFrame, key: list[str]) -> DataFrame:

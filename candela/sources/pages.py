@@ -29,22 +29,27 @@ def _int_field(arr, i: int):
 def _elements(payload):
     """The payload's top-level elements as raw JSON text; NULL if not a JSON array.
 
-    The parser ignores what follows a complete value. As a field with another
-    field behind it, the payload has to be valid to its end.
+    The parser ignores what follows a complete value. The payload has to be
+    valid to its end both as a field with another field behind it and as an
+    item with another item behind it; only a single value is.
     """
-    whole = F.from_json(F.concat(F.lit('{"page":'), payload, F.lit(',"end":1}')), "page array<string>, end int")
-    return F.when(whole["end"] == 1, whole["page"])
+    field = F.from_json(F.concat(F.lit('{"page":'), payload, F.lit(',"end":1}')), "page array<string>, end int")
+    item = F.from_json(F.concat(F.lit("["), payload, F.lit(",1]")), "array<string>")
+    return F.when((field["end"] == 1) & (F.size(item) == 2), field["page"])
 
 
-def decode_candle_pages(pages: DataFrame) -> DataFrame:
+def decode_candle_pages(pages: DataFrame, mixed: bool = False) -> DataFrame:
     """One typed-text row per candle element of every valid page.
 
-    Empty or invalid payloads, and arrays of other things than arrays, give no rows and never fail the job. A short
-    element or a non-integer time gives NULL in the affected columns. No
+    Empty or invalid payloads give no rows and never fail the job. A short
+    element or a non-integer time gives NULL in the affected columns. A page
+    that also holds other things than arrays gives no rows or, with ``mixed``,
+    a row for every element, in which those others are all NULL. No
     deduplication happens here.
     """
     arrays = pages.withColumn("_elements", _elements(F.col("payload")))
-    arrays = arrays.where(F.forall("_elements", lambda e: e.startswith("[")))
+    if not mixed:
+        arrays = arrays.where(F.forall("_elements", lambda e: e.startswith("[")))
     elems = arrays.select("page_id", "exchange_symbol", "fetched_at", F.posexplode("_elements").alias("position", "element"))
     fields = F.from_json(F.col("element"), "array<string>", {"mode": "PERMISSIVE"})
     return elems.select(

@@ -277,12 +277,37 @@ def test_numbers_need_the_whole_text_and_a_finite_value(spark):
 def test_page_payloads_must_be_valid_to_the_end(spark):
     from candela.sources.pages import decode_candle_pages, page_status
 
-    payloads = ["[1,2]", '[[1,"2"]] junk', '[[1,"2"]]', "[]", "[[1,"]
+    payloads = ["[1,2]", '[[1,"2"]] junk', '[[1,"2"]]', "[]", "[[1,", '[[1,"2"]],"x":[2]', '[[1,"2"]],1],[[2]', '[[1,"2"]],[2]']
     pages = spark.createDataFrame([(i, "AUSD", t(0), p) for i, p in enumerate(payloads)], "page_id long, exchange_symbol string, fetched_at timestamp, payload string")
     assert [(r["page_id"], r["open_price"]) for r in decode_candle_pages(pages).collect()] == [(2, "2")]
     registry = spark.createDataFrame([("AUSD",)], "exchange_symbol string")
     reasons = {r["page_id"]: r["reason"] for r in page_status(pages, registry).collect()}
-    assert reasons == {0: None, 1: "invalid_json", 2: None, 3: "empty", 4: "invalid_json"}
+    assert reasons == {0: None, 1: "invalid_json", 2: None, 3: "empty", 4: "invalid_json", 5: "invalid_json", 6: "invalid_json", 7: "invalid_json"}
+
+
+def test_stray_elements_cost_a_page_nothing_else(spark):
+    from candela.plans.payloads import registry_candles
+
+    payload = '[null, [1704067200000,"1","2","1","2","5",1704070799999,"0",3], 7, {"a": 1}, "x"]'
+    pages = spark.createDataFrame([(1, "AUSD", t(0), payload)], "page_id long, exchange_symbol string, fetched_at timestamp, payload string")
+    registry = spark.createDataFrame([("A", "AUSD", None)], "asset string, exchange_symbol string, aggregator_id string")
+    rows = {r["position"]: r["open_price"] for r in registry_candles(pages, registry).collect()}
+    assert rows == {0: None, 1: "1", 2: None, 3: None, 4: None}
+
+
+def test_times_in_text_never_fail(spark):
+    from candela.functions import coerce_time
+
+    texts = ["1704067200000", "2024-01-01", "2024-01-01 01:00:00", "2024-01-01T02:00:00+02:00", " 2024-01-01T00:00:00Z ", "n/a", "", None, "99999999999999999999", "2024-13-01"]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(texts)], "i int, x string")
+    for zone in ("UTC", "Asia/Tokyo"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            got = [r[0] for r in rows.select(F.unix_millis(coerce_time("x", "string")), "i").orderBy("i").collect()]
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        start = 1704067200000
+        assert got == [start, start, start + 3600000, start, start, None, None, None, None, None]
 
 
 def test_the_verdict_needs_every_check(spark):
