@@ -150,7 +150,7 @@ def ingest_rows(
 
 
 def as_raw_rows(ingested: DataFrame, source_file: str, ingested_at: dt.datetime) -> DataFrame:
-    """Ingested page rows in the raw layer's schema, arriving at ``ingested_at``."""
+    """Ingested page rows in the raw layer's schema, arriving at ``ingested_at``, with their page's fetch time."""
     return ingested.select(
         "asset",
         "open_time",
@@ -164,6 +164,7 @@ def as_raw_rows(ingested: DataFrame, source_file: str, ingested_at: dt.datetime)
         F.lit(source_file).alias("source_file"),
         F.lit(ingested_at).cast("timestamp").alias("ingested_at"),
         F.col("_arrival").cast("long").alias("row_index"),
+        "fetched_at",
     )
 
 
@@ -211,6 +212,45 @@ def _arrival_after(raw: DataFrame, run_time: dt.datetime) -> dt.datetime:
     return max(stamp, latest + dt.timedelta(seconds=1))
 
 
+def stacked_raw(spark: SparkSession, tables_dir: str, as_of: dt.datetime, run_time: dt.datetime, days: int) -> tuple[str, DataFrame]:
+    """Ingest the landed pages into a new raw-layer file; its name and all raw rows stacked.
+
+    Page rows arrive after every earlier row and carry their page's
+    ``fetched_at``, which is NULL for the others.
+    """
+    from candela.plans.workspace import fresh_name
+
+    raw = read_table(spark, tables_dir, "raw_candles").select(*RAW_COLUMNS)
+    rows = ingest_rows(
+        read_table(spark, tables_dir, "candle_pages"),
+        read_table(spark, tables_dir, "cap_payloads"),
+        read_table(spark, tables_dir, "asset_registry"),
+        as_of,
+        days,
+    )
+    name = fresh_name("ingest")
+    new_file = lake_for(spark, tables_dir).path("raw", f"{name}.parquet")
+    as_raw_rows(rows, f"raw/{name}.parquet", _arrival_after(raw, run_time)).write.mode("overwrite").parquet(new_file)
+    return name, raw.unionByName(spark.read.parquet(new_file), allowMissingColumns=True)
+
+
+def publish_if_valid(
+    processed: DataFrame, lake: Lake, name: str, as_of: dt.datetime, expected_assets: int, max_std: float
+) -> bool:
+    """Check the processed candles, write the report and, only if all checks pass, the feature layer."""
+    spark = processed.sparkSession
+    report_path = lake.path("reports", name, "validation")
+    quality.validate(processed, as_of, expected_assets, max_std).write.mode("overwrite").parquet(report_path)
+    report = spark.read.parquet(report_path)
+    for r in report.collect():
+        log.info("check %s: %s", r["check"], "pass" if r["passed"] else "FAIL")
+    if not quality.verdict(report):
+        log.warning("validation failed; the feature layer is left as it was")
+        return False
+    write_features(indicators.build_features(processed), lake)
+    return True
+
+
 def empty_features(spark: SparkSession) -> DataFrame:
     from candela.schemas import FEATURES
 
@@ -233,36 +273,12 @@ def build_lake(
     passes. When a check fails no rows are returned and the previous feature
     table stays in place.
     """
-    from candela.plans.workspace import fresh_name
-
     lake = lake_for(spark, tables_dir)
-    raw = read_table(spark, tables_dir, "raw_candles").select(*RAW_COLUMNS)
-    rows = ingest_rows(
-        read_table(spark, tables_dir, "candle_pages"),
-        read_table(spark, tables_dir, "cap_payloads"),
-        read_table(spark, tables_dir, "asset_registry"),
-        as_of,
-        days,
-    )
-    name = fresh_name("ingest")
-    new_file = lake.path("raw", f"{name}.parquet")
-    as_raw_rows(rows, f"raw/{name}.parquet", _arrival_after(raw, run_time)).write.mode("overwrite").parquet(new_file)
-    stacked = raw.unionByName(spark.read.parquet(new_file))
-
-    clean_ops.write_processed(clean_ops.clean_candles(stacked, run_time), lake.processed)
+    name, stacked = stacked_raw(spark, tables_dir, as_of, run_time, days)
+    clean_ops.write_processed(clean_ops.clean_candles(stacked.drop("fetched_at"), run_time), lake.processed)
     processed = spark.read.parquet(lake.processed)
-
-    report = quality.validate(processed, as_of, expected_assets, max_std)
-    report_path = lake.path("reports", name, "validation")
-    report.write.mode("overwrite").parquet(report_path)
-    report = spark.read.parquet(report_path)
-    for r in report.collect():
-        log.info("check %s: %s", r["check"], "pass" if r["passed"] else "FAIL")
-    if not quality.verdict(report):
-        log.warning("validation failed; the feature layer is left as it was")
-        return empty_features(spark)
-    write_features(indicators.build_features(processed), lake)
-    return spark.read.parquet(lake.features)
+    valid = publish_if_valid(processed, lake, name, as_of, expected_assets, max_std)
+    return spark.read.parquet(lake.features) if valid else empty_features(spark)
 
 
 def partition_lake_by_asset(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -675,8 +675,8 @@ FEATURES_FROM_TRADES_SQL = f"WITH {TRADE_FEATURES_CTE}, {FEATURES_CTE} SELECT *
 
 # --- the end-to-end build ------------------------------------------------------------
 
-BUILD_LAKE_SQL = f"""
-WITH {PAGE_CANDLES_CTE}, {CAP_PAIRS_CTE},
+STACKED_CTE = f"""
+{PAGE_CANDLES_CTE}, {CAP_PAIRS_CTE},
 named AS (
   SELECT r.asset, r.aggregator_id, c.* FROM page_candles c JOIN asset_registry r USING (exchange_symbol)
   WHERE c.open_time BETWEEN TIMESTAMPTZ '2025-01-01 00:00:00+00' AND TIMESTAMPTZ '2026-01-01 00:00:00+00'
@@ -693,7 +693,10 @@ stacked AS (
   SELECT asset, open_time, open_price, high_price, low_price, close_price, volume, close_time, market_cap,
          0 AS k, ingested_at AS t, source_file AS f, row_index AS i, CAST(NULL AS BIGINT) AS p FROM raw_candles
   UNION ALL SELECT * FROM ingested
-),
+)"""
+
+BUILD_LAKE_SQL = f"""
+WITH {STACKED_CTE},
 processed AS (
   SELECT * FROM (
     SELECT asset, open_time,
@@ -786,3 +789,98 @@ SELECT asset, min(timestamp) AS start_time, max(timestamp) AS end_time, count(*)
        max(volatility_30d) AS peak_volatility, max(timestamp) = any_value(newest) AS ongoing
 FROM g GROUP BY asset, run
 """
+
+# --- repaired history, versions and alerts -------------------------------------------
+
+REPAIR_CANDLE_HISTORY_SQL = f"""
+WITH {STACKED_CTE},
+typed AS (
+  SELECT asset, open_time, {_num('open_price')} AS open_price, {_num('high_price')} AS high_price,
+         {_num('low_price')} AS low_price, {_num('close_price')} AS close_price, {_num('volume')} AS volume, market_cap, t,
+         row_number() OVER (PARTITION BY asset, open_time ORDER BY k DESC, t DESC, f DESC NULLS LAST, p DESC, i DESC) AS rn
+  FROM stacked),
+good AS (
+  SELECT * FROM typed
+  WHERE open_price > 0 AND volume >= 0 AND high_price >= low_price AND close_price IS NOT NULL AND t >= open_time + INTERVAL 1 HOUR
+  QUALIFY row_number() OVER (PARTITION BY asset, open_time ORDER BY rn) = 1),
+spans AS (SELECT asset, min(open_time) AS first, max(open_time) AS last FROM stacked GROUP BY asset),
+bars AS ({HOURLY_BARS_SQL})
+SELECT asset, open_time, open_price, high_price, low_price, close_price, volume, market_cap,
+       CASE WHEN rn = 1 THEN 'latest' ELSE 'earlier' END AS origin FROM good
+UNION ALL
+SELECT r.asset, b.open_time, b.open_price, b.high_price, b.low_price, b.close_price, b.volume, NULL, 'trades'
+FROM bars b JOIN asset_registry r USING (exchange_symbol) JOIN spans s ON r.asset = s.asset AND b.open_time BETWEEN s.first AND s.last
+WHERE NOT EXISTS (SELECT 1 FROM good g WHERE g.asset = r.asset AND g.open_time = b.open_time)
+"""
+
+STREAM_PRICE_ALERTS_SQL = f"""
+WITH {TRADES_CTE},
+moves AS (
+  SELECT exchange_symbol, date_trunc('hour', trade_time) AS open_time, trade_time, trade_id, price,
+         first_value(price) OVER (PARTITION BY exchange_symbol, date_trunc('hour', trade_time) ORDER BY trade_time, trade_id) AS open_price
+  FROM good)
+SELECT exchange_symbol, open_time, open_price, trade_time AS alert_time, trade_id, price,
+       (price - open_price) / open_price * 100 AS move_pct, CASE WHEN price > open_price THEN 'up' ELSE 'down' END AS direction
+FROM moves WHERE abs((price - open_price) / open_price * 100) >= 2
+QUALIFY row_number() OVER (PARTITION BY exchange_symbol, open_time ORDER BY trade_time, trade_id) = 1
+"""
+
+LAKE_VERSIONS_CTE = f"""
+{STACKED_CTE},
+loads AS (
+  SELECT day, row_number() OVER (ORDER BY day) AS version
+  FROM (SELECT DISTINCT CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS day FROM candle_pages)),
+all_versions AS (SELECT 0 AS version, CAST(NULL AS DATE) AS load_day UNION ALL SELECT version, day FROM loads),
+candles AS (
+  SELECT version, load_day, asset, open_time, {_num('open_price')} AS open_price, {_num('high_price')} AS high_price,
+         {_num('low_price')} AS low_price, {_num('close_price')} AS close_price, {_num('volume')} AS volume, close_time, market_cap
+  FROM (
+    SELECT v.version, v.load_day, s.*,
+           row_number() OVER (PARTITION BY v.version, asset, open_time ORDER BY k DESC, t DESC, f DESC NULLS LAST, p DESC, i DESC) AS rn
+    FROM all_versions v JOIN stacked s ON s.k = 0 OR CAST(s.t AT TIME ZONE 'UTC' AS DATE) <= v.load_day)
+  WHERE rn = 1 AND {_num('open_price')} IS NOT NULL AND {_num('close_price')} IS NOT NULL AND {_num('volume')} IS NOT NULL)"""
+
+PUBLISH_LAKE_VERSIONS_SQL = f"""
+WITH {LAKE_VERSIONS_CTE},
+pairs AS (
+  SELECT coalesce(n.version, o.version + 1) AS version, coalesce(n.asset, o.asset) AS asset,
+         CAST(coalesce(n.open_time, o.open_time) AT TIME ZONE 'UTC' AS DATE) AS day,
+         n.asset IS NOT NULL AS is_new, o.asset IS NOT NULL AS was_there,
+         (n.open_price, n.high_price, n.low_price, n.close_price, n.volume, n.close_time, n.market_cap)
+           IS DISTINCT FROM (o.open_price, o.high_price, o.low_price, o.close_price, o.volume, o.close_time, o.market_cap) AS differs
+  FROM candles n FULL JOIN candles o ON n.version = o.version + 1 AND n.asset = o.asset AND n.open_time = o.open_time)
+SELECT p.version, v.load_day, asset, day, count(*) FILTER (WHERE is_new) AS rows, count(*) FILTER (WHERE is_new AND NOT was_there) AS added,
+       count(*) FILTER (WHERE is_new AND was_there AND differs) AS changed, count(*) FILTER (WHERE NOT is_new) AS removed
+FROM pairs p JOIN all_versions v ON p.version = v.version
+GROUP BY ALL HAVING added + changed + removed > 0
+"""
+
+DATA_CHECK_HISTORY_SQL = f"""
+WITH {LAKE_VERSIONS_CTE},
+per_asset AS (SELECT version, asset, count(*) AS n FROM candles GROUP BY ALL),
+balance AS (SELECT version, count(*) AS assets, stddev_samp(n) AS sd FROM per_asset GROUP BY version),
+s AS (
+  SELECT l.version, l.day AS load_day, count(c.asset) AS n, max(c.open_time) AS last,
+         count(c.asset) FILTER (WHERE NOT coalesce(c.open_price > 0, false)) AS bad_open,
+         count(c.asset) FILTER (WHERE NOT coalesce(c.volume >= 0, false)) AS bad_volume,
+         count(c.asset) FILTER (WHERE NOT coalesce(c.high_price >= c.low_price, false)) AS bad_range
+  FROM loads l LEFT JOIN candles c ON c.version = l.version GROUP BY ALL),
+checks AS (
+  SELECT s.version, s.load_day, unnest([
+    {{'name': 'not_empty', 'passed': n > 0, 'failing': NULL}}, {{'name': 'unique_key', 'passed': true, 'failing': NULL}},
+    {", ".join("{'name': 'has_" + c + "', 'passed': true, 'failing': NULL}" for c in
+               ("asset", "open_time", "open_price", "high_price", "low_price", "close_price", "volume", "close_time", "market_cap"))},
+    {{'name': 'not_null_open_price', 'passed': true, 'failing': 0}}, {{'name': 'not_null_close_price', 'passed': true, 'failing': 0}},
+    {{'name': 'not_null_volume', 'passed': true, 'failing': 0}},
+    {{'name': 'open_positive', 'passed': bad_open = 0, 'failing': bad_open}},
+    {{'name': 'volume_non_negative', 'passed': bad_volume = 0, 'failing': bad_volume}},
+    {{'name': 'high_ge_low', 'passed': bad_range = 0, 'failing': bad_range}},
+    {{'name': 'fresh', 'passed': coalesce(last > (load_day + 1)::TIMESTAMP AT TIME ZONE 'UTC' - INTERVAL 7 DAY, false), 'failing': NULL}},
+    {{'name': 'asset_count', 'passed': coalesce(assets, 0) = 5, 'failing': NULL}},
+    {{'name': 'balance', 'passed': coalesce(sd < 100, false), 'failing': NULL}}]) AS c
+  FROM s LEFT JOIN balance b ON s.version = b.version),
+results AS (
+  SELECT version, load_day, c.name AS "check", c.passed AS passed, CAST(c.failing AS BIGINT) AS failing_rows FROM checks
+  UNION ALL SELECT version, load_day, 'verdict', bool_and(c.passed), NULL FROM checks GROUP BY ALL)
+SELECT *, coalesce(passed <> lag(passed) OVER (PARTITION BY "check" ORDER BY version), false) AS turned FROM results
+"""
