@@ -134,3 +134,36 @@ def gaps(df: DataFrame, key: str, time: str) -> DataFrame:
         (F.col("_n") - _hour()).alias("gap_end"),
         (hours - 1).cast("long").alias("missing_hours"),
     )
+
+
+AS_OF_BLOCK = 86_400
+
+
+def as_of(rows: DataFrame, observations: DataFrame, key: str, time: str, value: str, tie: str, block_seconds: int = AS_OF_BLOCK) -> DataFrame:
+    """Add to each row the last observation of its key at or before its time, and when that was.
+
+    Both tables have the columns ``key`` and ``time``; ``observations`` also
+    ``value`` and ``tie``, which decides between equal times (the larger wins).
+    Adds ``value`` and ``observed_at``, NULL where nothing was observed before.
+    A NULL value is an observation too.
+
+    Rows and observations are merged in time order in blocks of
+    ``block_seconds``. The last observation of each block is carried to the
+    later ones over a table of one row per key and block, so no task sorts a
+    whole series and no grid of times is needed.
+    """
+    block = F.floor(F.unix_micros(time) / (block_seconds * 1_000_000)).alias("_block")
+    seen = F.struct(F.col(time).alias("observed_at"), F.col(value).alias(value))
+    known = observations.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(
+        key, time, block, F.lit(0).alias("_side"), F.col(tie).alias("_tie"), seen.alias("_seen")
+    )
+    asked = rows.select(key, time, block, F.lit(1).alias("_side"), F.struct(*rows.columns).alias("_row"))
+    merged = known.unionByName(asked, allowMissingColumns=True)
+    ends = merged.groupBy(key, "_block").agg(F.max_by("_seen", F.when(F.col("_seen").isNotNull(), F.struct(time, "_tie"))).alias("_end"))
+    earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(key, "_block", F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
+    # At equal times, observations come before the rows that ask for them.
+    so_far = Window.partitionBy(key, "_block").orderBy(time, "_side", "_tie").rowsBetween(Window.unboundedPreceding, 0)
+    found = merged.withColumn("_seen", F.last("_seen", ignorenulls=True).over(so_far)).where("_side = 1")
+    last = F.coalesce("_seen", "_carried")
+    return found.join(carried, [key, "_block"], "left").select("_row.*", last[value].alias(value), last["observed_at"].alias("observed_at"))

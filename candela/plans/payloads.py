@@ -72,3 +72,20 @@ def align_candles_caps(spark: SparkSession, tables_dir: str) -> DataFrame:
     grid = cap_grid(read_table(spark, tables_dir, "cap_payloads"))
     aligned = align.attach_grid(candles, grid, "aggregator_id", "aggregator_id")
     return aligned.select("asset", "open_time", "close_price", "market_cap")
+
+
+def latest_known_caps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each candle with the market cap last observed before its hour ended, and the observation's age in minutes.
+
+    Unlike the hourly grid, this keeps the time of the observation, so stale
+    caps can be told from fresh ones.
+    """
+    from candela.plans.lake import processed_candles
+
+    names = read_table(spark, tables_dir, "asset_registry").select("asset", "aggregator_id")
+    end = F.col("open_time") + F.expr("INTERVAL 1 HOUR")
+    candles = processed_candles(spark, tables_dir).join(names, "asset").select("asset", "aggregator_id", "open_time", end.alias("cap_time"))
+    caps = decode_market_caps(spark, tables_dir).where(F.col("market_cap").isNotNull())
+    found = align.as_of(candles, caps, "aggregator_id", "cap_time", "market_cap", "position")
+    age = (F.unix_micros("cap_time") - F.unix_micros("observed_at")) / 60_000_000
+    return found.select("asset", "open_time", "market_cap", "observed_at", age.alias("age_minutes"))

@@ -884,3 +884,13 @@ results AS (
   UNION ALL SELECT version, load_day, 'verdict', bool_and(c.passed), NULL FROM checks GROUP BY ALL)
 SELECT *, coalesce(passed <> lag(passed) OVER (PARTITION BY "check" ORDER BY version), false) AS turned FROM results
 """
+
+LATEST_KNOWN_CAPS_SQL = f"""
+WITH {PROCESSED_CTE}, {CAP_PAIRS_CTE},
+seen AS (
+  SELECT aggregator_id, cap_time, arg_max(market_cap, position) AS market_cap FROM cap_pairs
+  WHERE market_cap IS NOT NULL GROUP BY ALL),
+candles AS (SELECT p.asset, r.aggregator_id, p.open_time, p.open_time + INTERVAL 1 HOUR AS ended FROM processed p JOIN asset_registry r USING (asset))
+SELECT c.asset, c.open_time, s.market_cap, s.cap_time AS observed_at, date_diff('microsecond', s.cap_time, c.ended) / 60000000 AS age_minutes
+FROM candles c ASOF LEFT JOIN seen s ON c.aggregator_id = s.aggregator_id AND s.cap_time <= c.ended
+"""

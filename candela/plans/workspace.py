@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 LAKE_ROOT_CONF = "spark.candela.lake.root"
 # Layout version of the lake folders; a new layout starts from a fresh lake
 # instead of resuming state written in an older one.
-LAKE_LAYOUT = "2"
+LAKE_LAYOUT = "3"
 
 # End of market time in the landed data and the default "now" of the jobs.
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1, 0, 0, tzinfo=dt.timezone.utc)
