@@ -149,8 +149,8 @@ def ingest_rows(
     )
 
 
-def as_raw_rows(ingested: DataFrame, source_file: str, ingested_at: dt.datetime) -> DataFrame:
-    """Ingested page rows in the raw layer's schema, arriving at ``ingested_at``, with their page's fetch time."""
+def as_raw_rows(ingested: DataFrame, source_file: str, ingested_at: dt.datetime, *more: str) -> DataFrame:
+    """Ingested page rows in the raw layer's schema, arriving at ``ingested_at``; with further columns, if named."""
     return ingested.select(
         "asset",
         "open_time",
@@ -164,7 +164,7 @@ def as_raw_rows(ingested: DataFrame, source_file: str, ingested_at: dt.datetime)
         F.lit(source_file).alias("source_file"),
         F.lit(ingested_at).cast("timestamp").alias("ingested_at"),
         F.col("_arrival").cast("long").alias("row_index"),
-        "fetched_at",
+        *more,
     )
 
 
@@ -230,7 +230,7 @@ def stacked_raw(spark: SparkSession, tables_dir: str, as_of: dt.datetime, run_ti
     )
     name = fresh_name("ingest")
     new_file = lake_for(spark, tables_dir).path("raw", f"{name}.parquet")
-    as_raw_rows(rows, f"raw/{name}.parquet", _arrival_after(raw, run_time)).write.mode("overwrite").parquet(new_file)
+    as_raw_rows(rows, f"raw/{name}.parquet", _arrival_after(raw, run_time), "fetched_at").write.mode("overwrite").parquet(new_file)
     return name, raw.unionByName(spark.read.parquet(new_file), allowMissingColumns=True)
 
 
