@@ -27,10 +27,13 @@ def trailing_window(df: DataFrame, as_of: dt.datetime, days: int = 365, time: st
     return df.where(F.col(time).between(end - F.make_dt_interval(F.lit(days)), end))
 
 
-def profile_columns(df: DataFrame) -> DataFrame:
-    """Per column, in table order: type, non-null and null counts, null % and whether it is text."""
-    fields = df.schema.fields
-    counts = df.agg(
+def profile_columns(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per column, in table order: type, non-null and null counts, null % and whether it is text.
+
+    With ``by``, each group of rows has a profile of its own, after the group's values.
+    """
+    fields = [f for f in df.schema.fields if f.name not in by]
+    counts = df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count(F.col(f"`{f.name}`")).alias(f"_c{i}") for i, f in enumerate(fields)],
     )
@@ -47,11 +50,12 @@ def profile_columns(df: DataFrame) -> DataFrame:
             for i, f in enumerate(fields)
         ]
     )
-    out = counts.select("_rows", F.inline(entries))
+    out = counts.select(*by, "_rows", F.inline(entries))
     pct = F.when(F.col("_rows") == 0, F.lit(0.0)).otherwise(
         F.bround(F.col("nulls") / F.col("_rows") * 100, 2)
     )
     return out.select(
+        *by,
         F.col("position").cast("int"),
         "column_name",
         "data_type",

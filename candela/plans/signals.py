@@ -12,9 +12,20 @@ from candela.plans.lake import feature_snapshot, feature_table, processed_candle
 from candela.sources.tables import read_table
 
 
+def recent_features(spark: SparkSession, tables_dir: str, rows: int = 1) -> DataFrame:
+    """Features of each asset's newest candles; only the last ``rows`` of them have whole windows.
+
+    An indicator reaches back a fixed number of rows, so the earlier history
+    isn't computed. Spark applies the limit per asset before the shuffle.
+    """
+    newest = Window.partitionBy("asset").orderBy(F.desc("open_time"))
+    candles = processed_candles(spark, tables_dir).withColumn("_k", F.row_number().over(newest))
+    return indicators.build_features(candles.where(F.col("_k") <= indicators.LOOKBACK + rows), block_rows=None)
+
+
 def latest_asset_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each asset's latest price, 24-hour change, RSI, volatility and risk level."""
-    latest = ops.latest_rows(feature_table(spark, tables_dir))
+    latest = ops.latest_rows(recent_features(spark, tables_dir))
     return latest.select(
         "asset",
         "timestamp",
@@ -28,12 +39,13 @@ def latest_asset_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trend_sparklines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seven-point normalised price trend per asset."""
-    return ops.trend(feature_table(spark, tables_dir))
+    prices = processed_candles(spark, tables_dir)
+    return ops.trend(prices.select("asset", F.col("open_time").alias("timestamp"), F.col("close_price").alias("price_usd")))
 
 
 def model_input_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each asset's latest feature row as a fixed-order, finite feature array."""
-    return ops.model_inputs(feature_table(spark, tables_dir))
+    return ops.model_inputs(recent_features(spark, tables_dir))
 
 
 def asset_code_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +66,7 @@ def rsi_extremes(spark: SparkSession, tables_dir: str, high: float = 70.0, low:
 
 def resolve_signal_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signal requests matched to known assets, with their status."""
-    latest = ops.latest_rows(feature_table(spark, tables_dir), ("price_usd", "crypto_encoded"))
+    latest = ops.latest_rows(recent_features(spark, tables_dir), ("price_usd", "crypto_encoded"))
     return ops.resolve_requests(read_table(spark, tables_dir, "user_requests"), latest)
 
 

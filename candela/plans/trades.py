@@ -9,6 +9,7 @@ from candela.functions.numeric import parse_decimal
 from candela.operators import indicators
 from candela.operators import trades as ops
 from candela.plans.payloads import latest_copies
+from candela.plans.workspace import fresh_name, lake_for
 from candela.sources import pages as page_src
 from candela.sources.tables import read_table
 
@@ -25,9 +26,14 @@ def registry_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def features_from_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feature table computed straight from trade bars (market cap NULL)."""
-    bars = registry_bars(spark, tables_dir).withColumn("market_cap", F.lit(None).cast("double"))
-    return indicators.build_features(bars)
+    """The feature table computed straight from trade bars (market cap NULL).
+
+    The bars are written once: the features read them in several branches,
+    each of which would rebuild them from the trades.
+    """
+    path = lake_for(spark, tables_dir).path("work", fresh_name("bars"))
+    registry_bars(spark, tables_dir).select("asset", "open_time", "close_price", "volume").write.parquet(path)
+    return indicators.build_features(spark.read.parquet(path))
 
 
 def volume_leaders(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:

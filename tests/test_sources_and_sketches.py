@@ -85,3 +85,19 @@ def test_select_assets_is_case_insensitive(spark):
     kept, rejected = signals.select_assets(df, asked)
     assert [r["asset"] for r in kept.collect()] == ["Alpha"]
     assert [r["symbol"] for r in rejected.collect()] == ["gamma"]
+
+
+def test_profile_by_group(spark):
+    from candela.operators.reports import profile_columns
+
+    rows = spark.createDataFrame([("a", "x", None), ("a", None, 1), ("b", None, None)], "g string, t string, n int")
+    got = {(r.g, r.column_name): (r.position, r.non_null, r.nulls, r.null_pct) for r in profile_columns(rows, ("g",)).collect()}
+    assert got == {("a", "t"): (1, 1, 1, 50.0), ("a", "n"): (2, 1, 1, 50.0), ("b", "t"): (1, 0, 1, 100.0), ("b", "n"): (2, 0, 1, 100.0)}
+
+
+def test_long_names_are_searched_as_they_are(spark):
+    from candela.operators.board import search_board
+
+    board = spark.createDataFrame([(1, "i", "Ab" * 20_000, None), (2, "j", None, "XaB%")], "rank int, id string, name string, symbol string")
+    requests = spark.createDataFrame([(1, "search", " ABA "), (2, "search", "%"), (3, "search", None), (4, "predict", "a")], "request_id long, kind string, query string")
+    assert sorted(tuple(r) for r in search_board(requests, board).collect()) == [(1, 1, "i"), (2, 2, "j"), (3, 1, "i"), (3, 2, "j")]
