@@ -32,7 +32,6 @@ from pyspark.sql import types as T
 
 from candela.operators import align, clean, indicators, quality
 from candela.operators.reports import trailing_window
-from candela.sources.pages import decode_candle_pages
 
 log = logging.getLogger(__name__)
 
