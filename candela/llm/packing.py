@@ -11,7 +11,9 @@ a join with a small table.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+from array import array
 from collections import defaultdict
 
 import numpy as np
@@ -44,22 +46,61 @@ def _word_ids(words: set[bytes], tokenizer, seen: dict[bytes, bytes]) -> None:
     Nor does it join a letter or digit with a mark behind it, so words that
     differ only in such marks at their end are coded once.
     """
-    new = {w: _parts(w) for w in words if w not in seen}
+    new = [w for w in words if w not in seen]
     if len(seen) + 2 * len(new) > REMEMBERED:
         seen.clear()
-        new = {w: _parts(w) for w in words}
-    _code({part for parts in new.values() for part in parts if part not in seen}, tokenizer, seen)
-    seen.update((w, seen[parts[0]] + seen[parts[1]]) for w, parts in new.items() if len(parts) == 2)
+        new = words
+    marked = {w: _parts(w) for w in new if w[-1] in MARKS}
+    marked = {w: parts for w, parts in marked.items() if parts[0][-1:].isalnum()}
+    alone = {w for w in new if w not in marked}
+    alone.update(part for parts in marked.values() for part in parts if part not in seen)
+    _code(alone, tokenizer, seen)
+    seen.update((w, seen[stem] + seen[marks]) for w, (stem, marks) in marked.items())
 
 
-def _parts(word: bytes) -> tuple[bytes, ...]:
+def _parts(word: bytes) -> tuple[bytes, bytes]:
+    """A word without the marks at its end, and those marks."""
     stem = word.rstrip(MARKS)
-    return (stem, word[len(stem) :]) if stem[-1:].isalnum() and len(stem) < len(word) else (word,)
+    return stem, word[len(stem) :]
 
 
 def _code(new: set[bytes], tokenizer, seen: dict[bytes, bytes]) -> None:
-    coded = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-    seen.update((w, np.array(c.ids, np.uint32).tobytes()) for w, c in zip(new, coded))
+    """Add the ids of words that are coded by themselves.
+
+    Words of letters only are coded as one text, which is much cheaper, and
+    cut behind the tokens that end a word. Should there be more such tokens
+    than words, they are coded one by one like all others.
+    """
+    texts = {w: w.decode("utf-8", "replace") for w in new}
+    plain = [w for w, text in texts.items() if text.isalpha()] if tokenizer.ends is not None else []
+    if plain:
+        ids = np.array(tokenizer.encode([" ".join(texts[w] for w in plain)])[0].ids, np.uint32)
+        cuts = np.flatnonzero(tokenizer.ends[ids]) + 1
+        if len(cuts) == len(plain) and cuts[-1] == len(ids):
+            raw, cuts = ids.tobytes(), [0, *(4 * cuts).tolist()]
+            seen.update(zip(plain, (raw[i:j] for i, j in zip(cuts, cuts[1:]))))
+            for w in plain:
+                del texts[w]
+    seen.update((w, array("I", c.ids).tobytes()) for w, c in zip(texts, tokenizer.encode(list(texts.values()))))
+
+
+class _Coder:
+    """A tokenizer, and which of its ids end a word (None if it doesn't mark them)."""
+
+    def __init__(self, text: str):
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = Tokenizer.from_str(text)
+        mark = json.loads(text)["model"].get("end_of_word_suffix")
+        self.ends = None
+        if mark:
+            vocabulary = self._tokenizer.get_vocab()
+            self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.ends[[i for token, i in vocabulary.items() if token.endswith(mark)]] = True
+
+    def encode(self, texts: list[str]) -> list:
+        return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, size: int = SEQUENCE, end: int = END) -> DataFrame:
@@ -76,11 +117,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, size: int =
     tail, width = np.array([end], np.uint32).tobytes(), 4 * size
 
     def cut(kept: pa.RecordBatch, texts: list[bytes]) -> pa.Table:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         if name not in _loaded:
-            _loaded[name] = Tokenizer.from_str(model.value), {}
+            _loaded[name] = _Coder(model.value), {}
         tokenizer, seen = _loaded[name]
         words = [t.split() for t in texts]
         _word_ids(set().union(*words), tokenizer, seen)
