@@ -130,7 +130,7 @@ def compare_model_versions(spark: SparkSession, tables_dir: str, versions: int =
     indexed, _ = indexed_training_set(spark, feature_snapshot(spark, tables_dir), lake, allow_empty=True)
     newest = indexed.agg(F.max("timestamp")).first()[0]
     ends = [] if newest is None else archive_weekly(spark, indexed, newest, lake.models, versions, params)
-    test = indexed.where(F.col("timestamp") > F.lit(newest) - F.expr("INTERVAL 7 DAYS"))
+    test = indexed.where(F.col("timestamp") > F.lit(newest).cast("timestamp") - F.expr("INTERVAL 7 DAYS"))
     out = lake.path("reports", fresh_name("model_versions"))
     score_archived(spark, lake.models, ends, test).write.parquet(out)
     indexed.unpersist()

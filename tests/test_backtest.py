@@ -72,3 +72,9 @@ def test_versions_are_archived_and_the_active_model_stays(spark, tmp_path):
     assert [(r.trained_until, r.train_rows, r.test_rows) for r in first] == [(ends[1], 2 * 18, 2 * 21), (ends[0], 2 * 39, 2 * 21)]
     assert {r["rank"] for r in first} == {1, 2} and min(first, key=lambda r: r.rmse)["rank"] == 1
     assert gbt.params_of(gbt.load(spark, lake.models)).trees == 1
+
+
+def test_tables_without_training_rows_give_no_rows(spark, sf001):
+    # Every series there is shorter than the longest look-back.
+    assert backtest.compare_model_versions(spark, sf001).count() == 0
+    assert backtest.signal_backtest(spark, sf001).count() == 0
