@@ -1,8 +1,8 @@
 """Extract the main text of web pages with wrappers learned per host.
 
 A page is a stream of text slots, each named by the elements around it. Text
-that stays the same across a host's pages is template, such as a slogan; its
-slot carries a hash of the text. Runs of equal slots fold into one. The streams
+outside article and main elements that stays the same across a host's otherwise
+unlike pages is template, such as a slogan; its slot carries a hash of the text. Runs of equal slots fold into one. The streams
 of a host are aligned: slots that some pages lack become optional, slots or
 groups that follow each other several times become repeated. The result is a
 regular expression without alternatives, the host's wrapper. The slots in it
@@ -18,6 +18,7 @@ import difflib
 import html
 import itertools
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -28,10 +29,18 @@ from pyspark.sql import functions as F
 from candela.llm.texts import stored
 from candela.sources.tables import read_table
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<more>(?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
-LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: A comment or tag. Quotes hold a value only after `=`; what is still open at the end of the page reaches to it.
+TAG = re.compile(
+    r"""<!--.*?(?:-->|\Z)"""
+    r"""|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<more>(?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?+)*+)(?:>|\Z)"""
+    r"""|<[!?][^>]*+(?:>|\Z)""",
+    re.S,
+)
+LABEL = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements whose content is never shown as text.
 SILENT = {"script", "style", "noscript", "template", "title", "textarea", "svg", "iframe", "object"}
+#: Those that hide the rest of a page that doesn't close them.
+RAW = {"script", "style"}
 #: Elements beside the article, and words in class, id or role that say the same.
 BESIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "head"} | SILENT
 BESIDE_LABELS = set(
@@ -39,6 +48,11 @@ BESIDE_LABELS = set(
     "disqus footer header menu nav navigation newsletter notice popup promo related reply replies share sidebar social "
     "sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside those in a label inside the article: related-posts is beside it, related-work is not.
+LABEL_PARTS = BESIDE_LABELS | set(
+    "area article articles bar block body bottom box button buttons container content entry form inner item items link links list "
+    "outer page post posts reader section site slot thread title top unit user wrap wrapper".split()
+)
 #: Class words that tell what a page has or allows, such as has-sidebar or comments-open, not what the element is.
 STATE = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[-_]\S+|\S+[-_](?:open|opened|closed|enabled|disabled))(?!\S)", re.I)
 MAIN = {"article", "main"}
@@ -49,15 +63,26 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img input in
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Most streams or wrappers, on average, that a task aligns for a host.
 SHARE = 500
-#: Text on at least this part of a host's distinct pages is template,
-CONSTANT = 0.75
-#: given so many of them. Inside article or main it takes more, as two pages may hold versions of one article.
-FEWEST, FEWEST_INSIDE = 2, 5
+#: Text on at least this part of a host's distinct pages, and on so many, is template.
+CONSTANT, FEWEST = 0.75, 3
+#: Elements nested deeper share the slot name of those around them.
+DEEPEST = 100
+#: A stream that is longer after folding counts as one repeated group of its slots.
+LONGEST = 1000
 TEMPLATE = re.compile(r"#[0-9a-f]{16}$")
 #: An open element of the first kind ends where one of the second kind begins.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 
 
+def _says_beside(label: str, inside: bool) -> bool:
+    """Whether a class, id or role names something beside the article; inside the article, all of it must say so."""
+    words = set(re.findall("[a-z]+", label.lower()))
+    if not inside:
+        return not words.isdisjoint(BESIDE_LABELS)
+    # A header inside the article holds its heading.
+    return not words.isdisjoint(BESIDE_LABELS - {"header"}) and words <= LABEL_PARTS
+
+
 def slots(page: str) -> list[tuple[str, str]]:
     """(slot, text) of each block of text in page order, white space made single.
 
@@ -67,6 +92,8 @@ def slots(page: str) -> list[tuple[str, str]]:
     held: list[str] = []
     # Open elements: name, name of the slot inside it, whether it is beside the article (SURE if an article in it is too).
     stack: list[tuple[str, str, int]] = []
+    opened: Counter[str] = Counter()
+    unclosed: set[str] = set()
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(held)).split())
@@ -86,31 +113,43 @@ def slots(page: str) -> list[tuple[str, str]]:
         elif name == "br":
             held.append(" ")
         if match["end"]:
-            if block and any(name == open_[0] for open_ in stack):
-                while stack.pop()[0] != name:
-                    pass
+            if opened[name]:
+                while (last := stack.pop()[0]) != name:
+                    opened[last] -= 1
+                opened[name] -= 1
             continue
         if name in SILENT:
-            close = re.compile(f"</{name}[\\s>]", re.I).search(page, at)
-            at = close.start() if close else len(page)
+            alone = name in unclosed or (name == "svg" and match["more"].endswith("/"))
+            close = None if alone else re.compile(f"</{name}[\\s>]", re.I).search(page, at)
+            if close:
+                at = close.start()
+            elif name in RAW:
+                at = len(page)
+            else:
+                if not alone:
+                    unclosed.add(name)
+                continue
         if block and name not in VOID:
             while stack and (stack[-1][0] == "p" or name in ENDS.get(stack[-1][0], ())):
-                stack.pop()
-            said = " ".join(STATE.sub(" ", m[1] or m[2] or m[3] or "") for m in LABEL.finditer(match["more"]))
-            label = {w.lower() for w in re.split(r"[^a-zA-Z]+", said)} & BESIDE_LABELS
+                opened[stack.pop()[0]] -= 1
             above, hidden = (stack[-1][1], stack[-1][2]) if stack else ("", 0)
-            # A header inside the article holds its heading.
-            inside = any(part in MAIN for part in above.split("/"))
-            if inside:
-                label.discard("header")
+            parts = above.split("/")
+            inside = not MAIN.isdisjoint(parts)
+            said = " ".join(STATE.sub(" ", m[1] or m[2] or m[3] or "") for m in LABEL.finditer(match["more"]))
+            label = any(_says_beside(own, inside) for own in said.split())
             if name in BESIDE and not (inside and name == "header"):
                 hidden = max(hidden, MAYBE if name in AROUND else SURE)
             elif name in MAIN:
-                # Labels around an article don't hide it, unless its own say the same, as those of comments do.
-                hidden = hidden if hidden == SURE or label else 0
+                # Labels around an article don't hide it, unless its own say the same. Articles within one may be comments.
+                if "article" in parts:
+                    hidden = max(hidden, MAYBE if label else 0)
+                elif hidden != SURE and not label:
+                    hidden = 0
             elif label and name not in ("html", "body"):
                 hidden = max(hidden, MAYBE)
-            stack.append((name, f"{above}/{name}", hidden))
+            named = len(parts) <= DEEPEST or (name in MAIN and not inside)
+            stack.append((name, f"{above}/{name}" if named else above, hidden))
+            opened[name] += 1
     held.append(page[at:])
     flush()
     return out
@@ -154,6 +193,10 @@ def _loosened(wrapper: list[str]) -> list[str]:
     return out
 
 
+def _shortened(stream: list[str]) -> list[str]:
+    return stream if len(stream) <= LONGEST else [f"{s}+?" for s in sorted({s.rstrip("+") for s in stream})]
+
+
 def _content(wrapper: list[str]) -> list[str]:
     """Slots that hold the article: those in article or main elements, or else all that aren't beside it. Template is neither."""
     shown = [name for s in wrapper if not (name := s.rstrip("+?")).startswith("!") and not TEMPLATE.search(name)]
@@ -176,14 +219,24 @@ def host(url: str) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
 
 
-def _template(streams: DataFrame) -> DataFrame:
-    """host and its template slots, from the distinct (host, stream) of all pages."""
+def _constant(streams: DataFrame) -> DataFrame:
+    """host and the texts outside its articles that most of its streams share."""
     token = F.explode(F.array_distinct(F.split("stream", " "))).alias("token")
-    seen = streams.select("host", token).groupBy("host", "token").agg(F.count(F.lit(1)).alias("pages"))
-    fewest = F.when(F.col("token").rlike(f"/(?:{'|'.join(sorted(MAIN))})[/#]"), FEWEST_INSIDE).otherwise(FEWEST)
+    seen = streams.select("host", token).where(~F.col("token").rlike(f"/(?:{'|'.join(sorted(MAIN))})[/#]"))
+    seen = seen.groupBy("host", "token").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= FEWEST)
     total = streams.groupBy("host").agg(F.count(F.lit(1)).alias("total"))
-    often = seen.where(F.col("pages") >= fewest).join(total, "host").where(F.col("pages") >= CONSTANT * F.col("total"))
-    return often.groupBy("host").agg(F.collect_list("token").alias("template"))
+    return seen.join(total, "host").where(F.col("pages") >= CONSTANT * F.col("total")).groupBy("host").agg(F.collect_list("token").alias("template"))
+
+
+def _template(streams: DataFrame) -> DataFrame:
+    """host and its template slots, from the distinct (host, stream) of all pages.
+
+    Pages that share more texts than they have of their own may be versions of
+    one article, so only the others tell what is template.
+    """
+    own = F.array_distinct(F.split("stream", " "))
+    unlike = streams.join(_constant(streams), "host").where(2 * F.size(F.array_intersect(own, "template")) <= F.size(own))
+    return _constant(unlike.select("host", "stream"))
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
@@ -198,7 +251,8 @@ def wrappers(pages: DataFrame) -> DataFrame:
     def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             known = [set(t) if t is not None else () for t in batch.pop("template")]
-            batch["stream"] = [" ".join(fold([s if s in own else TEMPLATE.sub("", s) for s in stream.split(" ")])) for stream, own in zip(batch["stream"], known)]
+            plain = [[s if s in own else TEMPLATE.sub("", s) for s in stream.split(" ")] for stream, own in zip(batch["stream"], known)]
+            batch["stream"] = [" ".join(_shortened(fold(stream))) for stream in plain]
             yield batch.drop_duplicates()
 
     def finished(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -287,6 +288,60 @@ def test_text_that_all_pages_of_a_host_share_is_left_out(spark):
     assert got == {i: f"Head {i}\nText {i}" for i in range(6)} | {6: "Always fresh\nHead\nText\nAll rights reserved"}
 
 
+def extracted(spark, pages: list[str], host: str = "http://a.example/") -> list[str]:
+    rows = spark.createDataFrame([(i, host, page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    return [r["text"] for r in webpages.main_texts(rows).orderBy("page_id").collect()]
+
+
+def test_headings_that_recur_in_articles_stay(spark):
+    page = "<body><div>Our kitchen</div><article><h2>Ingredients</h2><p>Egg {0}</p><h2>Method</h2><p>Stir {0}</p></article></body>"
+    assert extracted(spark, [page.format(i) for i in range(6)]) == [f"Ingredients\nEgg {i}\nMethod\nStir {i}" for i in range(6)]
+
+
+def test_versions_of_one_page_keep_what_they_share(spark):
+    shared = "".join(f"<p>Part {k}</p>" for k in range(4))
+    pages = [f"<body>{shared}<p>End {i}</p></body>" for i in range(4)]
+    assert extracted(spark, pages) == [f"Part 0\nPart 1\nPart 2\nPart 3\nEnd {i}" for i in range(4)]
+    # Pages that are unlike the versions show what is template.
+    others = [f"<body><p>Slogan</p><p>One {i}</p><p>Two {i}</p></body>" for i in range(3)]
+    slogan = [page.replace("<body>", "<body><p>Slogan</p>") for page in pages]
+    assert extracted(spark, slogan + others) == [f"Part 0\nPart 1\nPart 2\nPart 3\nEnd {i}" for i in range(4)] + [f"One {i}\nTwo {i}" for i in range(3)]
+
+
+@pytest.mark.parametrize(
+    "inside, text",
+    [
+        ("<p>One</p><svg/><p>Two</p>", "One\nTwo"),
+        ("<p>One</p><svg><p>Two</p>", "One\nTwo"),
+        ("<p>One</p><svg><text>Axis</text></svg><p>Two</p>", "One\nTwo"),
+        ("<p data-a=don't>One</p><p>It's</p>", "One\nIt's"),
+        ("<p title='a > b'>One</p>", "One"),
+        ("<p title=\"open>One</p><p>Two</p>", "One\nTwo"),
+        ("<section class='related-work'>One</section><div class='share-prices'>Two</div><div id='comments-on-theory'>Three</div>", "One\nTwo\nThree"),
+        ("<p>One</p><div class='related-posts'>Two</div><div class='ad'>Three</div><ul id='comments-list'><article>Nice!</article></ul>", "One"),
+        ("<p data-role='menu'>One</p>", "One"),
+        ("<p>One</p><script>var a = '<p>Two</p>'", "One"),
+    ],
+)
+def test_markup_inside_an_article(inside, text):
+    assert "\n".join(t for s, t in webpages.slots(f"<body><article>{inside}</article></body>") if s[0] != "!") == text
+
+
+@pytest.mark.parametrize("part", ["<a ", "<!", "<svg>", "<div>", "<div></span>", "<p a='", '<p a="', "<script", "<b>x", "<!-- ", "<p class=", "< ", "&", "<div><svg></b>"])
+def test_malformed_pages_take_time_in_proportion(part):
+    def seconds(n: int) -> float:
+        start = time.process_time()
+        webpages.slots(part * n)
+        return time.process_time() - start
+
+    assert seconds(100_000) < 10 * max(seconds(25_000), 0.1)
+
+
+def test_no_pages(spark):
+    assert extracted(spark, ["", "<p></p>"]) == ["", ""]
+    assert webpages.main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_a_host_with_many_layouts_is_aligned_in_shares(spark, monkeypatch):
     monkeypatch.setattr(webpages, "SHARE", 4)
     sizes, align = spark.sparkContext.accumulator(0), webpages._aligned
