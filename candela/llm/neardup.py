@@ -13,8 +13,10 @@ in both than can be spoilt; it is enough to index some of each set's segments.
   least by chance: as many as can be spoilt and one more. Segments are ranked
   by their content alone, so two similar sets agree on one.
 
-Sets that share an index entry are compared exactly. Equal sets are joined
-beforehand, so copies cost nothing here.
+Sets that share an index entry are compared exactly, at first each with one set
+under the entry. Where this leaves several components under an entry, its sets
+are compared in blocks inside tasks, without a row per pair. Equal sets are
+joined beforehand, so copies cost nothing here.
 """
 
 from __future__ import annotations
@@ -39,6 +41,10 @@ PER_SEGMENT = 3.5
 #: Sets up to this size use one-deletion neighbours.
 SMALL = 12
 REMEMBERED = 1_000_000
+#: Mean shingles and sets in a block of sets under one entry; a task compares two blocks at a time.
+BLOCK_SHINGLES, BLOCK_SETS = 500_000, 1000
+#: Parts of the hash range in which shingles are counted to rule out pairs.
+PARTS = 128
 
 
 class _Words(dict):
@@ -178,6 +184,64 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return near.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def links_across(sets: list[np.ndarray], component: np.ndarray, block: np.ndarray) -> list[tuple[int, int]]:
+    """Enough pairs of similar sets to join all components that such pairs join.
+
+    Sets of one block are only compared if there is no other block.
+
+    Counts of two sets in a part of the hash range differ by no more than the
+    sets do, which rules out most pairs before their shingles are compared.
+    """
+    sizes = np.array([len(own) for own in sets])
+    counts = np.stack([np.bincount((own >> np.uint64(57)).astype(np.int64), minlength=PARTS) for own in sets]).astype(np.int32)
+    component = component.copy()
+    across = block.min() != block.max()
+    found = []
+    for i in range(len(sets) - 1):
+        near = component[i + 1 :] != component[i]
+        near &= 100 * np.minimum(sizes[i + 1 :], sizes[i]) >= ALIKE * np.maximum(sizes[i + 1 :], sizes[i])
+        if across:
+            near &= block[i + 1 :] != block[i]
+        rest = np.flatnonzero(near) + i + 1
+        apart = np.abs(counts[rest] - counts[i]).sum(axis=1)
+        # The union is half of the sizes and the difference together, and the difference at most 100 - ALIKE percent of it.
+        for j in rest[(100 + ALIKE) * apart <= (100 - ALIKE) * (sizes[rest] + sizes[i])]:
+            if component[j] != component[i] and similar(sets[i], sets[j]):
+                found.append((i, int(j)))
+                component[component == component[j]] = component[i]
+    return found
+
+
+def _linked_in_blocks(unsettled: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) that join components of the sets under each entry of unsettled (entry, set_id, component)."""
+
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch.column(2).to_pylist()
+            for part in chunks(own):
+                hashes = pa.array([one.tobytes() for one in shingle_sets(own[part])], pa.binary())
+                rows = batch.slice(part.start, part.stop - part.start)
+                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), hashes], names=["set_id", "n", "shingles"])
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids = group["set_id"].to_numpy()
+        sets = [np.frombuffer(own, np.uint64) for own in group["shingles"].to_pylist()]
+        found = np.array(links_across(sets, group["component"].to_numpy(), group["own"].to_numpy()), np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
+
+    sized = unsettled.join(texts.select("set_id", "n"), "set_id")
+    members = [F.bit_xor(F.xxhash64("set_id")).alias("x"), F.bit_xor(F.xxhash64("set_id", F.lit(1))).alias("y")]
+    groups = sized.groupBy("entry").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("total"), *members)
+    # Entries with the same sets need one comparison.
+    groups = groups.groupBy("sets", "total", "x", "y").agg(F.min("entry").alias("entry"))
+    blocks = F.ceil(F.greatest(F.col("total") / BLOCK_SHINGLES, F.col("sets") / BLOCK_SETS)).alias("blocks")
+    placed = unsettled.join(groups.select("entry", blocks), "entry").withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    placed = placed.select("entry", "set_id", "component", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    sets = texts.join(unsettled.select("set_id").distinct(), "set_id", "left_semi").mapInArrow(shingled, "set_id long, n long, shingles binary")
+    return placed.join(sets, "set_id").groupBy("entry", "low", "high").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of every row.
 
@@ -200,8 +264,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     member = shared.join(label, shared["set_id"] == label["node"], "left").select("entry", "set_id", F.coalesce("component", "set_id").alias("component"))
     split = member.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("entry")
     unsettled = stored(member.join(split, "entry"))
-    pairs = unsettled.toDF("entry", "a", "in_a").join(unsettled.toDF("entry", "b", "in_b"), "entry").where("a < b and in_a != in_b").select("a", "b").distinct()
-    label = components(links.union(_linked(pairs, texts)))
+    label = components(links.union(_linked_in_blocks(unsettled, texts)))
     member = sets.join(label, sets["set_id"] == label["node"], "left").withColumn("component", F.coalesce("component", "set_id"))
     member = stored(member.select("doc_id", "n_shingles", "component"))
     least = member.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -64,6 +64,41 @@ def test_near_duplicates_equal_all_pairs(docs, empty, texts):
     assert neardup.near_duplicates(empty).count() == 0
 
 
+def test_families_of_texts_are_compared_in_blocks(spark, monkeypatch):
+    # One passage in all texts, whose other parts are alike in pairs only.
+    monkeypatch.setattr(neardup, "BLOCK_SETS", 7)
+    rnd = random.Random(8)
+    passage, rows = prose(rnd, 60), []
+    for i in range(40):
+        own = [rnd.choice(WORDS) for _ in range(rnd.choice([20, 30, 60]))]
+        rows += [(2 * i, f"{passage} {' '.join(own)}"), (2 * i + 1, f"{passage} {' '.join([*own[:-1], 'other'])}")]
+    sets = dict(zip((i for i, _ in rows), neardup.shingle_sets([t.encode() for _, t in rows])))
+    root = {i: i for i in sets}
+    for a in sets:
+        for b in sets:
+            if root[a] != root[b] and neardup.similar(sets[a], sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = {i: low if r == high else r for i, r in root.items()}
+    got = {r["doc_id"]: r["component_id"] for r in neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == root and len(set(root.values())) > 20
+
+
+def test_links_within_a_block_join_what_all_pairs_join():
+    rnd = np.random.default_rng(3)
+    base = rnd.integers(0, 1 << 63, 300, dtype=np.uint64)
+    sets = [np.unique(np.where(rnd.random(300) < part, rnd.integers(0, 1 << 63, 300, dtype=np.uint64), base)) for part in rnd.uniform(0, 0.15, 60)]
+    links = neardup.links_across(sets, np.arange(60), np.zeros(60, int))
+    assert all(neardup.similar(sets[a], sets[b]) for a, b in links)
+
+    def joined(pairs):
+        root = list(range(60))
+        for a, b in pairs:
+            root = [root[a] if r == root[b] else r for r in root]
+        return {frozenset(i for i in range(60) if root[i] == r) for r in root}
+
+    assert joined(links) == joined((a, b) for a in range(60) for b in range(a) if neardup.similar(sets[a], sets[b]))
+
+
 def test_one_row_of_near_duplicates_stays_whatever_the_ids(spark):
     rnd = random.Random(4)
     a, b, c, d = (prose(rnd, 40) for _ in range(4))
