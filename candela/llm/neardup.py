@@ -41,7 +41,7 @@ PER_SEGMENT = 3.5
 #: Sets up to this size use one-deletion neighbours.
 SMALL = 12
 REMEMBERED = 1_000_000
-#: Mean shingles and sets in a block of sets under one entry; a task compares two blocks at a time.
+#: Mean shingles and sets in a block of sets to compare; a task compares two blocks at a time.
 BLOCK_SHINGLES, BLOCK_SETS = 500_000, 1000
 #: Parts of the hash range in which shingles are counted to rule out pairs.
 PARTS = 128
@@ -213,7 +213,7 @@ def links_across(sets: list[np.ndarray], component: np.ndarray, block: np.ndarra
 
 
 def _linked_in_blocks(unsettled: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) that join components of the sets under each entry of unsettled (entry, set_id, component)."""
+    """Links (a, b) that join components of the sets with the same first in unsettled (first, set_id, component)."""
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -231,15 +231,15 @@ def _linked_in_blocks(unsettled: DataFrame, texts: DataFrame) -> DataFrame:
 
     sized = unsettled.join(texts.select("set_id", "n"), "set_id")
     members = [F.bit_xor(F.xxhash64("set_id")).alias("x"), F.bit_xor(F.xxhash64("set_id", F.lit(1))).alias("y")]
-    groups = sized.groupBy("entry").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("total"), *members)
-    # Entries with the same sets need one comparison.
-    groups = groups.groupBy("sets", "total", "x", "y").agg(F.min("entry").alias("entry"))
+    groups = sized.groupBy("first").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("total"), *members)
+    # Groups of the same sets need one comparison.
+    groups = groups.groupBy("sets", "total", "x", "y").agg(F.min("first").alias("first"))
     blocks = F.ceil(F.greatest(F.col("total") / BLOCK_SHINGLES, F.col("sets") / BLOCK_SETS)).alias("blocks")
-    placed = unsettled.join(groups.select("entry", blocks), "entry").withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks"))
+    placed = unsettled.join(groups.select("first", blocks), "first").withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    placed = placed.select("entry", "set_id", "component", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    placed = placed.select("first", "set_id", "component", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     sets = texts.join(unsettled.select("set_id").distinct(), "set_id", "left_semi").mapInArrow(shingled, "set_id long, n long, shingles binary")
-    return placed.join(sets, "set_id").groupBy("entry", "low", "high").applyInArrow(compare, "a long, b long")
+    return placed.join(sets, "set_id").groupBy("first", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -261,9 +261,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = stored(_linked(shared.select(F.col("set_id").alias("a"), F.col("first").alias("b")).distinct(), texts))
     # Sets that meet under an entry but are in different components so far have yet to be compared.
     label = components(links)
-    member = shared.join(label, shared["set_id"] == label["node"], "left").select("entry", "set_id", F.coalesce("component", "set_id").alias("component"))
+    member = shared.join(label, shared["set_id"] == label["node"], "left").select("entry", "first", "set_id", F.coalesce("component", "set_id").alias("component"))
     split = member.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("entry")
-    unsettled = stored(member.join(split, "entry"))
+    # A set comes first under many entries. Grouped by it, the others are sent once, not once an entry.
+    unsettled = stored(member.join(split, "entry").select("first", "set_id", "component").distinct())
     label = components(links.union(_linked_in_blocks(unsettled, texts)))
     member = sets.join(label, sets["set_id"] == label["node"], "left").withColumn("component", F.coalesce("component", "set_id"))
     member = stored(member.select("doc_id", "n_shingles", "component"))
