@@ -4,9 +4,10 @@ A passage of LENGTH bytes is tied to an anchor: of its runs of SEED bytes, the
 one with the smallest hash. Equal passages have equal anchors, so only the
 surroundings of anchors that several documents share are compared. Whole copies
 and stretches known from a smaller document are settled before. The rest is
-dealt out by anchor, and each task builds an enhanced suffix array over its
-share. Suffixes in one interval of common prefixes of LENGTH bytes or more are
-all occurrences of one repeat; all but those in its first document go.
+dealt out by anchor, and each task builds a suffix array over its
+share, of the places where a passage starts. Suffixes in one interval of common
+prefixes of LENGTH bytes or more are all occurrences of one repeat; all but
+those in its first document go.
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm.suffixes import suffix_array
+from candela.llm.suffixes import shared_prefixes
 from candela.llm.texts import chunks, starts, stored
 from candela.sources.tables import read_table
 
@@ -26,6 +27,8 @@ LENGTH = 50
 SEED = 24
 #: Bytes of text per group of anchors that one task compares at a time.
 GROUP_BYTES = 4 << 20
+#: Bytes of text per bucket of anchors that one task looks through for shared ones.
+BUCKET_BYTES = 64 << 20
 #: Bytes of text whose anchors and passages are combined before they are sent on.
 CHUNK = 8 << 20
 
@@ -67,8 +70,24 @@ def _joined(doc: np.ndarray, content: np.ndarray, begin: np.ndarray, end: np.nda
     return pa.table({"doc_id": doc[new], "content": content[new], "start": begin[new], "end": end[last]})
 
 
-def _anchor_rows(docs: DataFrame) -> DataFrame:
-    """(anchor, docs): the sorted documents with an anchor, in one row per chunk of texts.
+def _limited(anchor: np.ndarray, buckets: int) -> np.ndarray:
+    """Anchors below buckets * 2**32: the bucket and 32 bits. Different anchors that meet here are only compared in vain."""
+    return (anchor.view(np.uint64) % np.uint64(buckets << 32)).view(np.int64)
+
+
+def _first_of_each(values: np.ndarray) -> np.ndarray:
+    """Where the runs of equal values begin."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+
+
+def _slices(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    """The bytes of consecutive runs of values."""
+    ends = np.append(first, len(values)).tolist()
+    return pa.array([values[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
+
+
+def _anchor_rows(docs: DataFrame, buckets: int) -> DataFrame:
+    """(bucket, docs, anchors): the documents' anchors, packed in one row per bucket and chunk of texts.
 
     Of equal texts in a chunk only the smallest document is listed.
     """
@@ -80,19 +99,31 @@ def _anchor_rows(docs: DataFrame) -> DataFrame:
                 least: dict[bytes, int] = {}
                 for doc, text in zip(ids[part], texts[part]):
                     least[text] = min(doc, least.get(text, doc))
-                own = [np.unique(anchors(t)[0]) for t in least]
+                own = [np.unique(_limited(anchors(t)[0], buckets)) for t in least]
                 found = np.concatenate(own)
                 doc = np.repeat(np.array(list(least.values()), np.int64), [len(a) for a in own])
-                order = np.lexsort((doc, found))
-                found = found[order]
-                first = np.flatnonzero(np.append(True, found[1:] != found[:-1])[: len(found)])
-                lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(found)), pa.int32()), pa.array(doc[order]))
-                yield pa.RecordBatch.from_arrays([pa.array(found[first]), lists], names=["anchor", "docs"])
+                order = np.argsort(found >> 32, kind="stable")
+                found, doc = found[order], doc[order]
+                first = _first_of_each(found >> 32)
+                columns = [pa.array(found[first] >> 32), _slices(doc, first), _slices(found.astype(np.uint32), first)]
+                yield pa.RecordBatch.from_arrays(columns, names=["bucket", "docs", "anchors"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "bucket long, docs binary, anchors binary")
+
 
-    return docs.select("doc_id", "text").mapInArrow(run, "anchor long, docs array<bigint>")
+def _shared(bucket: pa.Table) -> pa.Table:
+    """(doc_id, anchor): each document's anchors that another document has too."""
+    doc = np.frombuffer(b"".join(bucket["docs"].to_pylist()), np.int64)
+    anchor = np.frombuffer(b"".join(bucket["anchors"].to_pylist()), np.uint32)
+    order = np.argsort(anchor)
+    doc, anchor = doc[order], anchor[order]
+    first = _first_of_each(anchor)
+    several = np.minimum.reduceat(doc, first) != np.maximum.reduceat(doc, first)
+    several = np.repeat(several, np.diff(np.append(first, len(anchor))))
+    return pa.table({"doc_id": doc[several], "anchor": anchor[several].astype(np.int64) + (bucket["bucket"][0].as_py() << 32)})
 
 
-def _surroundings(docs: DataFrame) -> DataFrame:
+def _surroundings(docs: DataFrame, buckets: int, groups: int) -> DataFrame:
     """For each shared anchor of a document: all passages with it, as one stretch of text.
 
     A stretch that a smaller document of the same chunk has too is a repeat
@@ -107,6 +138,7 @@ def _surroundings(docs: DataFrame) -> DataFrame:
                 found, begin, end, parts = [], [], [], []
                 for text, shared in zip(texts[rows], batch.column(2)[rows.start : rows.stop]):
                     own, first, last = anchors(text)
+                    own = _limited(own, buckets)
                     keep = np.isin(own, shared.values.to_numpy(zero_copy_only=False))
                     found.append(own[keep])
                     begin.append(first[keep])
@@ -115,6 +147,7 @@ def _surroundings(docs: DataFrame) -> DataFrame:
                 sizes = [len(a) for a in found]
                 doc, content = np.repeat(ids[rows], sizes), np.repeat(batch.column(3).to_numpy()[rows], sizes)
                 anchor, begin, end = map(np.concatenate, (found, begin, end))
+                group = anchor % groups
                 least: dict[bytes, int] = {}
                 for text, own in zip(parts, doc.tolist()):
                     least[text] = min(own, least.get(text, own))
@@ -123,12 +156,12 @@ def _surroundings(docs: DataFrame) -> DataFrame:
                 nothing = pa.nulls(len(settled), pa.binary())
                 compare = pa.array([t for t, u in zip(parts, unsettled) if u], pa.binary())
                 for columns in (
-                    [settled["doc_id"], settled["content"], settled["content"], settled["start"], settled["end"], nothing],
-                    [doc[unsettled], content[unsettled], anchor[unsettled], begin[unsettled], end[unsettled], compare],
+                    [settled["doc_id"], settled["content"], pa.array(settled["doc_id"].to_numpy() % groups), settled["start"], settled["end"], nothing],
+                    [doc[unsettled], content[unsettled], group[unsettled], begin[unsettled], end[unsettled], compare],
                 ):
-                    yield from pa.table(columns, names=["doc_id", "content", "anchor", "start", "end", "part"]).to_batches()
+                    yield from pa.table(columns, names=["doc_id", "content", "group", "start", "end", "part"]).to_batches()
 
-    return docs.select("doc_id", "text", "anchors", "content").mapInArrow(run, "doc_id long, content long, anchor long, start long, end long, part binary")
+    return docs.select("doc_id", "text", "anchors", "content").mapInArrow(run, "doc_id long, content long, group long, start long, end long, part binary")
 
 
 def repeated_starts(parts: list[bytes], docs: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
@@ -137,19 +170,16 @@ def repeated_starts(parts: list[bytes], docs: np.ndarray, length: int = LENGTH)
     same = np.array([number.setdefault(p, len(number)) for p in parts], np.int64)
     least = np.full(len(number), np.iinfo(np.int64).max)
     np.minimum.at(least, same, docs)
-    # Each distinct part goes in once and ends with a key of its own.
-    at = starts(np.array([len(p) + 1 for p in number], np.int64))
-    keys = np.frombuffer(b"\0".join(number) + b"\0", np.uint8).astype(np.int64)
-    keys[at[1:] - 1] = 256 + np.arange(len(number))
-    order, common = suffix_array(keys)
-    interval = np.cumsum(common < length) - 1
-    owner = np.repeat(np.arange(len(number)), np.diff(at))[order]
-    first = np.full(interval[-1] + 1, np.iinfo(np.int64).max)
-    np.minimum.at(first, interval, least[owner])
+    # Each distinct part goes in once, with the places where a whole passage starts.
+    lengths = np.array([len(p) for p in number], np.int64)
+    at, inside = starts(lengths - length + 1), starts(lengths)
+    owner = np.repeat(np.arange(len(number)), np.diff(at))
+    order, interval = shared_prefixes(b"".join(number), np.arange(at[-1]) + (inside - at)[owner], length)
+    first = _first_of_each(interval)
     # The smallest document that has the passage at each place of each distinct part.
-    holder = np.empty(len(keys), np.int64)
-    holder[order] = first[interval]
-    sizes = np.array([len(p) - length + 1 for p in parts], np.int64)
+    holder = np.empty(len(order), np.int64)
+    holder[order] = np.repeat(np.minimum.reduceat(least[owner[order]], first), np.diff(np.append(first, len(order))))
+    sizes = np.diff(at)[same]
     part = np.repeat(np.arange(len(parts)), sizes)
     offset = np.arange(len(part)) - np.repeat(starts(sizes)[:-1], sizes)
     hit = holder[at[same[part]] + offset] < docs[part]
@@ -183,16 +213,20 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     # The first document with each text. All others are copies as a whole.
     firsts = known.groupBy(F.md5("text")).agg(F.min(F.struct("doc_id", "content")).alias("first"))
     firsts = stored(firsts.select("first.*").distinct())
-    over = Window.partitionBy("anchor")
-    shared = _anchor_rows(known).select(
-        "*", F.min(F.get("docs", F.lit(0))).over(over).alias("low"), F.max(F.element_at("docs", -1)).over(over).alias("high")
-    )
-    shared = shared.where("low != high").select("anchor", F.explode("docs").alias("doc_id"))
-    shared = shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")).join(firsts, "doc_id", "left_semi")
-    parts = _surroundings(known.join(shared, "doc_id")).withColumn("group", F.pmod(F.xxhash64("anchor"), F.lit(total // GROUP_BYTES + 1)))
+    buckets, groups = total // BUCKET_BYTES + 1, total // GROUP_BYTES + 1
+    shared = _anchor_rows(known, buckets).groupBy("bucket").applyInArrow(_shared, "doc_id long, anchor long")
+    shared = shared.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")).join(firsts, "doc_id", "left_semi")
+    parts = _surroundings(known.join(shared, "doc_id"), buckets, groups)
     found = parts.groupBy("group").applyInArrow(_spans, "doc_id long, content long, start long, end long")
-    spans = found.groupBy("doc_id", "content").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("found"))
-    spans = stored(firsts.join(spans, ["doc_id", "content"], "left").withColumn("first", F.lit(True)))
+    # A mark without a start says that the document is the first with this text.
+    marks = found.unionByName(firsts, allowMissingColumns=True).groupBy("doc_id").agg(F.collect_list(F.struct("content", "start", "end")).alias("marks"))
+    own = F.filter("marks", lambda m: m["content"] == F.col("content"))
+    spans = F.transform(F.filter(own, lambda m: m["start"].isNotNull()), lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end")))
+    # The texts meet both the anchors and the marks by doc_id alone, so that Spark sends them once for both.
+    rest = known.join(marks, "doc_id", "left").select(
+        "doc_id", "text", F.array_sort(spans).alias("found"), F.exists(own, lambda m: m["start"].isNull()).alias("first")
+    )
+    rest = docs.where("doc_id is null").select("doc_id", "text").unionByName(rest, allowMissingColumns=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,7 +246,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"), pa.array(kept, pa.binary()), pa.array(removed, kind)], names=["doc_id", "text", "kept", "spans"])
 
-    return docs.join(spans, ["doc_id", "content"], "left").mapInArrow(cut, "doc_id long, text binary, kept binary, spans array<struct<start:bigint,end:bigint>>")
+    return rest.mapInArrow(cut, "doc_id long, text binary, kept binary, spans array<struct<start:bigint,end:bigint>>")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,14 +36,14 @@ def suffix_array(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n = len(keys)
     if n == 0:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     new = _changes(keys[order])
     rank = np.empty(n, np.int64)
     rank[order] = _group_starts(new)
     levels, active, step = [rank], order[_tied(new)], 1
     while len(active):
         key = rank[active] * (n + 1) + rank[np.minimum(active + step, n - 1)]
-        by = np.argsort(key, kind="stable")
+        by = np.argsort(key)
         active, key = active[by], key[by]
         old, new = rank[active], _changes(key)
         rank = rank.copy()
@@ -60,3 +60,27 @@ def suffix_array(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         left, right = np.minimum(left + size, n - 1), np.minimum(right + size, n - 1)
         common[1:] += size
     return order, common
+
+
+def shared_prefixes(text: bytes, begin: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Suffix array of the places `begin` alone, up to a common prefix of `length` bytes (8 or more).
+
+    Gives the order of the suffixes and for each place in it where its
+    interval begins. Suffixes in one interval agree in their first `length`
+    bytes. Each pass compares eight more bytes of the suffixes still tied.
+    """
+    words = np.ndarray(max(len(text) - 7, 0), ">u8", text, strides=(1,))
+    order, interval, active = np.arange(len(begin)), np.zeros(len(begin), np.int64), np.arange(len(begin))
+    for at in [*range(0, length - 8, 8), length - 8]:
+        if not len(active):
+            break
+        word = words[begin[order[active]] + at].astype(np.uint64)
+        by = np.argsort(word)
+        rank = np.empty(len(by), np.int64)
+        rank[by] = np.cumsum(_changes(word[by]))
+        key = interval[active] * (len(active) + 1) + rank
+        by = np.argsort(key)
+        order[active], new = order[active[by]], _changes(key[by])
+        interval[active] = active[_group_starts(new)]
+        active = active[_tied(new)]
+    return order, interval

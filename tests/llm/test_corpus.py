@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from candela.llm import fingerprints, language_model, licences, mixing, neardup, packing, quality, repeats, secrets, webpages
+from candela.llm import fingerprints, language_model, licences, mixing, neardup, packing, quality, repeats, secrets, suffixes, webpages
 
 WORDS = [f"{a}{b}" for a in ("mo", "ta", "ri", "su", "ke") for b in ("lan", "dor", "vis", "pet", "gum", "é")]
 
@@ -143,6 +143,31 @@ def test_rows_that_repeat_a_number_lose_only_what_smaller_ones_have(spark):
     assert sorted((str(r["doc_id"]), bytes(r["kept"]).decode()) for r in got) == sorted((str(i), t) for i, t in want)
 
 
+def test_texts_are_sent_once_to_find_and_to_cut_repeats(spark, capsys):
+    rnd = random.Random(9)
+    passage = prose(rnd, 30)
+    docs = spark.createDataFrame([(i, f"{prose(rnd, 20)} {passage}") for i in range(20)], "doc_id long, text string")
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rest = repeats.without_repeats(docs)
+        assert sum(len(r["spans"]) > 0 for r in rest.collect()) == 19
+        rest.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
+def test_suffixes_in_one_interval_share_their_prefix():
+    text = bytes(np.random.default_rng(5).integers(97, 99, 3000, np.uint8)) + b"ab" * 40
+    begin = np.arange(len(text) - 19)
+    for length in (8, 13, 20):
+        order, interval = suffixes.shared_prefixes(text, begin, length)
+        found = [text[i : i + length] for i in order]
+        assert found == sorted(text[i : i + length] for i in begin)
+        assert interval.tolist() == [found.index(f) for f in found]
+
+
 def test_quality_counts_and_verdicts(spark, empty):
     rnd = random.Random(1)
     fresh, again = " ".join(f"w{i}" for i in range(100)), prose(rnd, 10)
