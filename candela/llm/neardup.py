@@ -40,7 +40,6 @@ ALIKE = 80
 PER_SEGMENT = 3.5
 #: Sets up to this size use one-deletion neighbours.
 SMALL = 12
-REMEMBERED = 1_000_000
 #: Mean shingles and sets in a block of sets to compare; a task compares two blocks at a time.
 BLOCK_SHINGLES, BLOCK_SETS = 500_000, 1000
 #: Parts of the hash range in which shingles are counted to rule out pairs.
@@ -53,9 +52,6 @@ class _Words(dict):
         return value
 
 
-_words = _Words()
-
-
 def _mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit numbers."""
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0x7FB5D329728EA185)
@@ -68,11 +64,11 @@ def shingle_sets(texts: list[bytes], size: int = WORDS) -> list[np.ndarray]:
 
     A text of fewer words has one for the whole sequence, a text without words none.
     """
-    if len(_words) > REMEMBERED:
-        _words.clear()
+    # A table for these texts alone; one that stayed would take a worker's memory in all later work.
+    hashes = _Words()
     words = [t.lower().split() for t in texts]
     at = starts(np.array([len(w) for w in words], np.int64))
-    flat = np.fromiter((_words[w] for own in words for w in own), np.uint64, at[-1])
+    flat = np.fromiter((hashes[w] for own in words for w in own), np.uint64, at[-1])
     factor = np.uint64(0x9E3779B97F4A7C15)
     rolled = np.zeros(len(flat), np.uint64)
     for k in range(size):

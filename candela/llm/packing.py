@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candela.llm.texts import map_texts, stored
+from candela.llm.texts import ROW, map_texts, numbered, stored
 from candela.sources.tables import read_table
 
 SEQUENCE = 4096
@@ -245,8 +245,13 @@ def placed(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
 
 
 def pack(docs: DataFrame, tokenizer_file: str | None = None, size: int = SEQUENCE, end: int = END) -> DataFrame:
-    """Token ids of all documents with their places in sequences of at most `size` tokens."""
-    return placed(stored(token_pieces(docs, tokenizer_file, size, end)), size)
+    """Token ids of all documents with their places in sequences of at most `size` tokens.
+
+    Pieces are ranked without their ids, which then stream past the places.
+    """
+    pieces = numbered(token_pieces(docs, tokenizer_file, size, end))
+    places = placed(pieces.select(ROW, "doc_id", "piece", "length"), size).select(ROW, "sequence_id", "offset")
+    return pieces.join(places.hint("shuffle_hash"), ROW).drop(ROW)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

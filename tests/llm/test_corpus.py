@@ -199,6 +199,15 @@ def test_packing_places_every_token_once(docs, empty, texts):
     assert packing.pack(empty).count() == 0
 
 
+def test_token_ids_are_not_sorted_to_be_packed(spark, capsys):
+    docs = spark.createDataFrame([(1, "one two"), (1, "one two"), (2, None)], "doc_id long, text string")
+    packed = packing.pack(docs)
+    packed.explain("formatted")
+    sorts = re.findall(r"^\(\d+\) (?:Sort|Window)\b.*\nInput.*", capsys.readouterr().out, re.M)
+    assert sorts and not [s for s in sorts if "ids#" in s]
+    assert packed.count() == 3 and packed.columns == ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
+
+
 def test_sources_meet_their_targets(docs, empty):
     rows = mixing.mixed(docs).collect()
     assert len(rows) == docs.count() and all(0 <= r["copies"] <= 2 for r in rows)
