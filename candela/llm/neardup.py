@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candela.llm.components import components
@@ -247,10 +247,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     doc_id or a text are members of one component.
     """
     sets = stored(_sets(docs))
-    entries = stored(_entries(docs))
-    met = entries.groupBy("entry").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first != last")
-    # Every set that shares an entry, next to the smallest set under that entry.
-    shared = stored(entries.join(met, "entry").where("set_id != first").select("entry", "set_id", "first").distinct())
+    # Every set that shares an entry, next to the smallest set under that entry. Most entries have one set only,
+    # so they are sent once, in order, and never stored.
+    under = Window.partitionBy("entry").orderBy("set_id")
+    shared = stored(_entries(docs).withColumn("first", F.first("set_id").over(under)).where("set_id != first").distinct())
     wanted = shared.select("set_id").union(shared.select("first")).distinct()
     one = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")).join(wanted, "set_id")
     texts = stored(docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(one, "doc_id").select("set_id", "n", "text"))

@@ -99,6 +99,18 @@ def test_links_within_a_block_join_what_all_pairs_join():
     assert joined(links) == joined((a, b) for a in range(60) for b in range(a) if neardup.similar(sets[a], sets[b]))
 
 
+def test_index_entries_of_near_duplicates_are_not_stored(docs, monkeypatch):
+    kept, stored = [], neardup.stored
+
+    def watched(df):
+        kept.append(df.columns)
+        return stored(df)
+
+    monkeypatch.setattr(neardup, "stored", watched)
+    neardup.near_duplicates(docs)
+    assert kept and ["entry", "set_id"] not in kept
+
+
 def test_one_row_of_near_duplicates_stays_whatever_the_ids(spark):
     rnd = random.Random(4)
     a, b, c, d = (prose(rnd, 40) for _ in range(4))
