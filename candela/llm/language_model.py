@@ -14,12 +14,15 @@ nodes times 255 decisions at most in total, are gathered.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from candela.llm.texts import chunks, starts, stored
 from candela.sources.tables import read_table
@@ -50,30 +53,62 @@ def _keys(texts: list[bytes], names: _Words) -> tuple[np.ndarray, np.ndarray, np
     at = starts(np.array([len(line) for line in lines], np.int64))
     own = np.ones(len(flat), bool)
     own[(at[:-1] + DEPTH * np.arange(len(lines)))[:, None] + np.arange(DEPTH)] = False
-    place = np.flatnonzero(own)
-    keys = flat[place]
+    keys = flat.copy()
     for back in range(1, DEPTH + 1):
-        keys |= flat[place - back] << (8 * (DEPTH + 1 - back))
+        keys[back:] |= flat[:-back] << (8 * (DEPTH + 1 - back))
+    keys = keys[own]
     count = np.array([len(w) + 1 for w in words], np.int64)
     coded = np.fromiter((names[w] for own_words in words for w in (*own_words, END)), np.uint64, count.sum())
     return keys, at, coded.view(np.int64), starts(count)
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else order
-    return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
+    order = np.argsort(keys)
+    return _runs(keys[order], counts[order])
+
+
+def _runs(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of a sorted array, with the sums of their counts."""
+    if not len(keys):
+        return keys, counts
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    return keys[first], np.add.reduceat(counts, first)
+
+
+def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted key is in the sorted keys; looked up in order, as near keys are near in memory."""
+    order, places = np.argsort(wanted), np.empty(len(wanted), np.int64)
+    places[order] = np.searchsorted(keys, wanted[order])
+    return places
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    """The rows with their texts compressed, and the sizes of the texts; texts are most of what is sent."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = dict(zip(batch.schema.names, batch.columns))
+            texts = [t or b"" for t in columns["text"].to_pylist()]
+            columns["text"] = pa.array([pa.compress(t, codec="zstd", asbytes=True) for t in texts], pa.binary())
+            yield pa.RecordBatch.from_pydict(columns | {"size": pa.array([len(t) for t in texts], pa.int64())})
+
+    return rows.mapInArrow(pack, StructType([*rows.schema.fields, StructField("size", LongType())]))
+
+
+def _texts(block: pa.Table) -> list[bytes]:
+    return [pa.decompress(t, n, codec="zstd", asbytes=True) for t, n in zip(block["text"].to_pylist(), block["size"].to_pylist())]
 
 
 def _requests(block: pa.Table) -> pa.Table:
     """Each distinct key of a block with its count in training texts."""
-    texts, names, found = [t or b"" for t in block["text"].to_pylist()], _Words(), []
+    texts, names, found = _texts(block), _Words(), []
     held = np.array(block["held_out"].to_pylist(), bool)
     for part in chunks(texts):
         keys, at, words, word_at = _keys(texts[part], names)
-        for own, bounds in ((keys, at), (words, word_at)):
-            found.append(_summed(own, np.repeat((~held[part]).astype(np.int64), np.diff(bounds))))
+        trained = (~held[part]).astype(np.int64)
+        # Byte keys leave room for a bit that tells whether the text is learned from, so they are sorted with it.
+        marked = np.sort(keys << 1 | np.repeat(trained, np.diff(at)))
+        found += _runs(marked >> 1, marked & 1), _summed(words, np.repeat(trained, np.diff(word_at)))
     keys, counts = _summed(*map(np.concatenate, zip(*found)))
     return pa.table({"block": pa.array(np.full(len(keys), block["block"][0].as_py()), pa.int32()), "key": keys, "n": counts})
 
@@ -190,6 +225,7 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"), held_out.alias("held_out"))
     total = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(total // BLOCK_BYTES + 1)).cast("int"))
+    rows = _packed(rows)
     wanted = stored(rows.groupBy("block").applyInArrow(_requests, "block int, key long, n long"))
     counts = stored(wanted.groupBy("key").agg(F.sum("n").alias("n")))
     seen = counts.where("key < 0 and n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
@@ -198,15 +234,15 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
     answers = wanted.select("block", "key").join(values, "key")
 
     def score(block: pa.Table, known: pa.Table) -> pa.Table:
-        texts, names = [t or b"" for t in block["text"].to_pylist()], _Words()
+        texts, names = _texts(block), _Words()
         keys, values = known["key"].to_numpy(), known["value"].to_numpy()
         order = np.argsort(keys)
         keys, values, out = keys[order], values[order], []
         for part in chunks(texts):
             own, at, words, word_at = _keys(texts[part], names)
-            count = values[np.searchsorted(keys, words)]
+            count = values[_places(keys, words)]
             base = np.log10((count + SMOOTHING) / (tokens + SMOOTHING * (distinct + 1)))
-            model = np.add.reduceat(values[np.searchsorted(keys, own)], at[:-1])
+            model = np.add.reduceat(values[_places(keys, own)], at[:-1])
             out.append((np.diff(word_at), np.add.reduceat((count > 0).astype(np.int64), word_at[:-1]), np.add.reduceat(base, word_at[:-1]), model, np.diff(at)))
         n, n_known, base, model, size = map(np.concatenate, zip(*out))
         return pa.table({

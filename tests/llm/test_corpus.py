@@ -301,6 +301,14 @@ def test_similar_fingerprints_equal_all_pairs(spark):
         assert want and len(got) == len(want) and set(got) == want
 
 
+def test_texts_to_score_are_sent_compressed(spark):
+    texts = ["the same words " * 50, "", None, "ü"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").select("doc_id", F.col("text").cast("binary").alias("text"))
+    sent = language_model._packed(rows).orderBy("doc_id").toArrow()
+    assert language_model._texts(sent) == [(t or "").encode() for t in texts]
+    assert len(sent["text"][0].as_py()) < 100
+
+
 def test_held_out_texts_of_the_same_kind_score_higher(spark, empty):
     rnd = random.Random(9)
     rows = [(i, prose(rnd, 60)) for i in range(40)] + [(100, "".join(rnd.choice("qxzjw ") for _ in range(400))), (101, None)]
