@@ -173,15 +173,17 @@ def train_price_model(spark: SparkSession, tables_dir: str, run_time=DEFAULT_AS_
     return train_model(spark, feature_snapshot(spark, tables_dir), lake, run_time=run_time)
 
 
-def ensure_model(spark: SparkSession, tables_dir: str, job: str | None = None):
+def ensure_model(spark: SparkSession, tables_dir: str, job: str | None = None, features: DataFrame | None = None):
     """The active model of the input folder's lake (or the last one saved by ``job``) for reports.
 
-    A lake without one gets a model by the training settings first.
+    A lake without one gets a model by the training settings first, from
+    ``features`` if the caller has written them already.
     """
     lake = lake_for(spark, tables_dir)
     model = gbt.load(spark, lake.models, job)
     if model is None:
-        indexed, _ = indexed_training_set(spark, feature_snapshot(spark, tables_dir), lake)
+        features = feature_snapshot(spark, tables_dir) if features is None else features
+        indexed, _ = indexed_training_set(spark, features, lake)
         model = gbt.fit(indexed, gbt.TRAIN_PARAMS)
         gbt.save(model, lake.models, _version(DEFAULT_AS_OF), TRAINING)
         indexed.unpersist()
@@ -267,7 +269,8 @@ def evaluate(spark: SparkSession, features: DataFrame, lake: Lake, model) -> Dat
 def evaluate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Evaluate the saved model and export its in-sample predictions as CSV."""
     lake = lake_for(spark, tables_dir)
-    return evaluate(spark, feature_table(spark, tables_dir), lake, ensure_model(spark, tables_dir))
+    features = feature_snapshot(spark, tables_dir)
+    return evaluate(spark, features, lake, ensure_model(spark, tables_dir, features=features))
 
 
 def refresh_model(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, run_time=DEFAULT_AS_OF) -> DataFrame:
@@ -352,8 +355,8 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feature row scored by the active model, with the absolute error."""
-    model = ensure_model(spark, tables_dir)
-    scored = _score_rows(model, feature_table(spark, tables_dir))
+    features = feature_snapshot(spark, tables_dir)
+    scored = _score_rows(ensure_model(spark, tables_dir, features=features), features)
     return scored.select(
         "asset", "timestamp", "actual", "predicted", F.abs(F.col("actual") - F.col("predicted")).alias("error")
     )
@@ -362,8 +365,9 @@ def score_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refit with the saved model's settings on the first 80% in time order; score the rest."""
     lake = lake_for(spark, tables_dir)
-    p = gbt.params_of(ensure_model(spark, tables_dir))
-    indexed, n = indexed_training_set(spark, feature_table(spark, tables_dir), lake)
+    features = feature_snapshot(spark, tables_dir)
+    p = gbt.params_of(ensure_model(spark, tables_dir, features=features))
+    indexed, n = indexed_training_set(spark, features, lake)
     cut = splits.holdout_cut(n)
     model = gbt.fit(indexed.where(F.col("idx") < cut), p)
     m = metrics.regression_metrics(_score_rows(model, indexed.where(F.col("idx") >= cut)))
