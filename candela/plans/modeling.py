@@ -379,7 +379,7 @@ def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def next_hour_price_model(spark: SparkSession, tables_dir: str, horizon: int = 1, run_time=DEFAULT_AS_OF) -> DataFrame:
     """Cross-validate on the price ``horizon`` rows ahead with an ``horizon``-row gap; save the final fit."""
     lake = lake_for(spark, tables_dir)
-    indexed, n = indexed_training_set(spark, feature_table(spark, tables_dir), lake, horizon=horizon)
+    indexed, n = indexed_training_set(spark, feature_snapshot(spark, tables_dir), lake, horizon=horizon)
     scores, final = cross_validate(spark, indexed, n, gbt.TRAIN_PARAMS, gap=horizon, with_final=True)
     models = lake.path("models_horizon", f"h={horizon}")
     gbt.save(final, models, _version(run_time))
